@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cxlens.operators import ingest, insights, measures, quality, reports
+from cxlens.operators import approx, contacts, ingest, insights, measures, models, quality, reports
+from cxlens.plans import publish
+from cxlens.streaming import staging_feed
 from cxlens.session import run_folder
 from cxlens.sources import layout
 from cxlens.sources.tables import load_star
@@ -282,3 +284,93 @@ def fact_month_layout(spark: SparkSession, root: str) -> DataFrame:
     path = f"{run_folder(spark, 'layout')}/contacts"
     layout.write_fact_layout(star.contacts, "contacts", path)
     return layout.read_fact_layout(spark, path, "contacts")
+
+
+# Contacts.
+
+def contacts_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Contacts without export copies, written as the replacement table."""
+    path = f"{run_folder(spark, 'contacts_dedup')}/contacts"
+    layout.write_fact_layout(contacts.contacts_dedup(load_star(spark, root).contacts), "contacts", path)
+    return layout.read_fact_layout(spark, path, "contacts").drop("year_month")
+
+
+def agent_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return contacts.agent_scorecard(load_star(spark, root))
+
+
+def escalation_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    return contacts.escalation_by_reason(load_star(spark, root))
+
+
+def repeat_contact_rate(spark: SparkSession, root: str) -> DataFrame:
+    return contacts.repeat_contact_rate(load_star(spark, root))
+
+
+def customer_kpi_profile(spark: SparkSession, root: str) -> DataFrame:
+    return contacts.customer_kpi_profile(load_star(spark, root))
+
+
+# Approximate aggregates.
+
+def approx_distinct_respondents_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_respondents_monthly(load_star(spark, root))
+
+
+def approx_handle_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_handle_time_quantiles(load_star(spark, root))
+
+
+def approx_top_reasons_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_reasons_monthly(load_star(spark, root))
+
+
+# Models.
+
+# Cases before this day train the dissatisfaction model; the month from it on is scored.
+MODEL_CUTOFF, MODEL_LAST = 20250601, 20250630
+
+
+def csat_dissatisfaction_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train on cases before June 2025, store the model, score June's cases."""
+    star = load_star(spark, root)
+    model = models.train_dissatisfaction_model(star, MODEL_CUTOFF)
+    path = f"{run_folder(spark, 'csat_model')}/model"
+    models.save_model(model, path)
+    return models.score_dissatisfaction(models.load_model(path), star, MODEL_CUTOFF, MODEL_LAST)
+
+
+def contact_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.contact_volume_forecast(load_star(spark, root))
+
+
+# Streaming over the staging feed (files matching nps_staging*.parquet in the star folder).
+
+def _feed(root: str) -> str:
+    return f"{root.rstrip('/')}/nps_staging*.parquet"
+
+
+def staging_stream_load(spark: SparkSession, root: str) -> DataFrame:
+    load = staging_feed.StreamLoad(load_star(spark, root), run_folder(spark, "stream_load"))
+    load.run(_feed(root))
+    return load.table()
+
+
+def streaming_nps_by_channel_day(spark: SparkSession, root: str) -> DataFrame:
+    return staging_feed.running_nps_by_channel_day(load_star(spark, root), _feed(root), run_folder(spark, "running_nps"))
+
+
+def staging_landing_monitor(spark: SparkSession, root: str) -> DataFrame:
+    return staging_feed.landing_monitor(load_star(spark, root), _feed(root), run_folder(spark, "landing_monitor"))
+
+
+# Import and publishing.
+
+def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Write the five dashboard datasets for the report tool; list what was written."""
+    return publish.dashboard_refresh(load_star(spark, root), run_folder(spark, "dashboard"))
+
+
+def report_pack_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Run the dated reports for the clock and publish each under its name."""
+    return publish.report_pack_publish(load_star(spark, root), CLOCK, run_folder(spark, "report_pack"))
