@@ -41,8 +41,9 @@ def is_detractor(score: Column) -> Column:
     return F.coalesce(score < 7, F.lit(True))
 
 
-def nps_parts(score: Column = F.col("nps_score"), prefix: str = "") -> list[Column]:
+def nps_parts(score: Column | None = None, prefix: str = "") -> list[Column]:
     """Aggregates ``answers``, ``promoters``, ``detractors`` of a group of NPS rows."""
+    score = F.col("nps_score") if score is None else score
     return [
         F.count(F.lit(1)).alias(f"{prefix}answers"),
         F.count_if(is_promoter(score)).alias(f"{prefix}promoters"),
@@ -50,8 +51,9 @@ def nps_parts(score: Column = F.col("nps_score"), prefix: str = "") -> list[Colu
     ]
 
 
-def csat_parts(score: Column = F.col("csat_score"), prefix: str = "") -> list[Column]:
+def csat_parts(score: Column | None = None, prefix: str = "") -> list[Column]:
     """Aggregates ``csat_rows``, ``csat_sum``, ``csat_n`` (non-NULL scores) of CSAT rows."""
+    score = F.col("csat_score") if score is None else score
     return [
         F.count(F.lit(1)).alias(f"{prefix}csat_rows"),
         F.sum(score.cast("long")).alias(f"{prefix}csat_sum"),
@@ -59,8 +61,9 @@ def csat_parts(score: Column = F.col("csat_score"), prefix: str = "") -> list[Co
     ]
 
 
-def fcr_parts(flag: Column = F.col("resolved_first"), prefix: str = "") -> list[Column]:
+def fcr_parts(flag: Column | None = None, prefix: str = "") -> list[Column]:
     """Aggregates ``contacts``, ``resolved``, ``flags`` (non-NULL flags) of contact rows."""
+    flag = F.col("resolved_first") if flag is None else flag
     return [
         F.count(F.lit(1)).alias(f"{prefix}contacts"),
         F.count_if(flag).alias(f"{prefix}resolved"),

@@ -34,4 +34,4 @@ DETRACTOR = "(nps_score < 7 OR nps_score IS NULL)"
 def nps_sql(prefix: str = "") -> str:
     """Unrounded NPS over the rows of a group."""
     s = f"{prefix}nps_score"
-    return pct(f"count_if({s} >= 9) - count_if({s} < 7 OR {s} IS NULL)", "count(*)")
+    return pct(f"count(*) FILTER (WHERE {s} >= 9) - count(*) FILTER (WHERE {s} < 7 OR {s} IS NULL)", "count(*)")

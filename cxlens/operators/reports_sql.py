@@ -9,9 +9,9 @@ from cxlens.functions.sqltext import pct, rnd, units
 NPS_MONTHLY_BY_CHANNEL_SQL = f"""
 SELECT d.year, d.month, c.channel,
        count(*) AS surveys,
-       count_if(n.nps_score >= 9) AS promoters,
-       count_if(n.nps_score < 7 OR n.nps_score IS NULL) AS detractors,
-       {rnd("100 * (count_if(n.nps_score >= 9) - count_if(n.nps_score < 7 OR n.nps_score IS NULL))", "count(*)", 1)} AS nps
+       count(*) FILTER (WHERE n.nps_score >= 9) AS promoters,
+       count(*) FILTER (WHERE n.nps_score < 7 OR n.nps_score IS NULL) AS detractors,
+       {rnd("100 * (count(*) FILTER (WHERE n.nps_score >= 9) - count(*) FILTER (WHERE n.nps_score < 7 OR n.nps_score IS NULL))", "count(*)", 1)} AS nps
 FROM nps_responses n
 JOIN calendar_days d ON n.date_id = d.date_id
 JOIN channels c ON n.channel_id = c.channel_id
@@ -60,7 +60,7 @@ EXECUTIVE_MONTHLY_SQL = f"""
 WITH months AS (SELECT DISTINCT year, month FROM calendar_days WHERE year = 2025),
 n AS (
   SELECT d.year, d.month, count(*) AS rows_n,
-         count_if(nps_score >= 9) - count_if(nps_score < 7 OR nps_score IS NULL) AS net
+         count(*) FILTER (WHERE nps_score >= 9) - count(*) FILTER (WHERE nps_score < 7 OR nps_score IS NULL) AS net
   FROM nps_responses x JOIN calendar_days d USING (date_id) WHERE d.year = 2025 GROUP BY 1, 2),
 s AS (
   SELECT d.year, d.month, sum(csat_score) AS total, count(csat_score) AS k
@@ -82,11 +82,11 @@ m AS (
 
 EXECUTIVE_MONTHLY_DAY_WEIGHTED_SQL = f"""
 WITH days AS (SELECT date_id, year, month FROM calendar_days WHERE year = 2025),
-n AS (SELECT date_id, count(*) AS nn, count_if(nps_score >= 9) - count_if(nps_score < 7 OR nps_score IS NULL) AS net
+n AS (SELECT date_id, count(*) AS nn, count(*) FILTER (WHERE nps_score >= 9) - count(*) FILTER (WHERE nps_score < 7 OR nps_score IS NULL) AS net
       FROM nps_responses GROUP BY 1),
 s AS (SELECT date_id, count(*) AS cc, sum(csat_score) AS total, count(csat_score) AS k FROM csat_responses GROUP BY 1),
 i AS (SELECT date_id, count(*) AS ii, count(DISTINCT interaction_id) AS ids,
-             count_if(resolved_first) AS resolved, count(resolved_first) AS flags
+             count(*) FILTER (WHERE resolved_first) AS resolved, count(resolved_first) AS flags
       FROM contacts GROUP BY 1),
 w AS (
   SELECT d.year, d.month,
@@ -117,8 +117,8 @@ WITH pairs AS (
   WHERE d.year = 2025 AND d.month >= 3)
 SELECT reason, count(DISTINCT survey_id) AS surveys,
        {rnd("sum(nps_score)", "count(nps_score)", 1)} AS avg_score,
-       count_if(nps_score < 7 OR nps_score IS NULL) AS detractors,
-       {rnd("100 * count_if(nps_score < 7 OR nps_score IS NULL)", "count(*)", 1)} AS detractor_pct,
+       count(*) FILTER (WHERE nps_score < 7 OR nps_score IS NULL) AS detractors,
+       {rnd("100 * count(*) FILTER (WHERE nps_score < 7 OR nps_score IS NULL)", "count(*)", 1)} AS detractor_pct,
        {rnd("count(*) * (10 * count(nps_score) - sum(nps_score))", "10 * count(nps_score)", 0)} AS priority
 FROM pairs GROUP BY reason HAVING count(*) >= 50
 """
@@ -126,7 +126,7 @@ FROM pairs GROUP BY reason HAVING count(*) >= 50
 CHURN_RISK_SQL = """
 WITH h AS (
   SELECT n.customer_id, avg(n.nps_score) AS avg_score,
-         count_if(n.nps_score < 7 OR n.nps_score IS NULL) AS detractors,
+         count(*) FILTER (WHERE n.nps_score < 7 OR n.nps_score IS NULL) AS detractors,
          count(*) AS surveys, max(d.date) AS last_survey_date
   FROM nps_responses n JOIN calendar_days d ON n.date_id = d.date_id
   WHERE d.date >= DATE '2024-12-31'
@@ -161,7 +161,7 @@ WITH t AS (
   WHERE d.year = 2025 AND d.month = 6),
 g AS (
   SELECT channel,
-         {rnd("100 * (count_if(nps_score >= 9) - count_if(nps_score < 7 OR nps_score IS NULL))", "count(*)", 1)} AS nps,
+         {rnd("100 * (count(*) FILTER (WHERE nps_score >= 9) - count(*) FILTER (WHERE nps_score < 7 OR nps_score IS NULL))", "count(*)", 1)} AS nps,
          {rnd("20 * sum(csat_score)", "count(csat_score)", 1)} AS csat_pct,
          {rnd("100 * sum(CAST(resolved_first AS INT))", "count(*)", 1)} AS fcr_pct
   FROM t GROUP BY channel)
