@@ -8,10 +8,10 @@ in landing (``received_at``) order. Three jobs read it as a stream:
   its rejects and its log row into folders named by the batch id. A batch that is replayed
   after a crash rewrites the same folders, and the checkpoint's progress stops committed
   batches from running again, so a restart neither loses nor doubles rows or log rows.
-* ``running_nps_by_channel_day``: NPS per answer day and channel. Survey ids are deduplicated
-  in the state store within a 60-day watermark on landing time; each micro-batch appends its
-  partial counts, which the result view sums. No row is dropped for landing late: counts are
-  keyed by answer day but the watermark runs on landing time.
+* ``running_nps_by_channel_day``: NPS per answer day and channel. Each micro-batch keeps the
+  earliest landing of each survey id, drops ids counted before, and appends its partial counts,
+  which the result view sums. No row is dropped for landing late: nothing is keyed on a
+  watermark, so an answer landing weeks after it was given still counts on its answer day.
 * ``landing_monitor``: rows landed, rejected and landing late per landing day, as partial
   counts per micro-batch summed by the result view.
 """
@@ -30,10 +30,6 @@ from cxlens.functions import kpi
 from cxlens.operators.ingest import NPS_COLUMNS, PROCESS, channel_key
 from cxlens.sources.tables import NPS, NPS_STAGING, Star
 
-# Landing delay the streaming dedup tolerates between two landings of one survey.
-LATE_LANDING = "60 days"
-
-
 def read_feed(spark: SparkSession, feed: str, files_per_batch: int | None = None) -> DataFrame:
     """The staging feed as a stream, with the staging schema (never inferred)."""
     reader = spark.readStream.schema(NPS_STAGING)
@@ -197,7 +193,9 @@ def running_nps_by_channel_day(star: Star, feed: str, folder: str, files_per_bat
     """Run the running-NPS stream over what has landed; return the summed result.
 
     Rows count with a survey id, an answer time, a 0-10 score and a known channel. Each survey
-    id counts once, at its first landing.
+    id counts once, at its earliest landing: a micro-batch keeps the earliest landing of each id
+    it holds and drops ids already counted by earlier batches (kept per batch in
+    ``folder/ids``), then appends its partial counts per (answer day, channel).
     """
     spark = star.nps.sparkSession
     ch = F.broadcast(star.channels.select(channel_key(F.col("channel")).alias("_ck"), F.col("channel").alias("channel_name")))
@@ -207,19 +205,33 @@ def running_nps_by_channel_day(star: Star, feed: str, folder: str, files_per_bat
                & F.col("nps_score").between(0, 10))
         .withColumn("_ck", channel_key(F.col("channel")))
         .join(ch, "_ck")
-        .withColumn("_landed", F.col("received_at").cast("timestamp"))
-        .withWatermark("_landed", LATE_LANDING)
-        .dropDuplicatesWithinWatermark(["survey_id"])
     )
+    ids_schema = T.StructType([T.StructField("survey_id", T.LongType()), T.StructField("batch", T.LongType())])
 
-    def per_batch(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(F.to_date("responded_at").alias("day"), F.col("channel_name").alias("channel")).agg(
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        first = Window.partitionBy("survey_id").orderBy("received_at")
+        earliest = batch.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1)
+        counted = _read_or_empty(spark, f"{folder}/ids", ids_schema).where(F.col("batch") != batch_id).select("survey_id")
+        fresh = earliest.join(counted, "survey_id", "left_anti")
+        ids_path = f"{folder}/ids/batch={batch_id}"
+        fresh.select("survey_id", F.to_date("responded_at").alias("day"), F.col("channel_name").alias("channel"), "nps_score") \
+            .write.mode("overwrite").parquet(ids_path)
+        rows = spark.read.parquet(ids_path)
+        rows.groupBy("day", "channel").agg(
             F.count(F.lit(1)).alias("surveys"),
             F.count_if(F.col("nps_score") >= 9).alias("promoters"),
             F.count_if(F.col("nps_score") <= 6).alias("detractors"),
-        )
+        ).write.mode("overwrite").parquet(f"{folder}/partials/batch={batch_id}")
 
-    _partials_run(spark, valid, folder, per_batch)
+    query = (
+        valid.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", f"{folder}/_progress")
+        .trigger(availableNow=True).start()
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     return running_nps_result(spark, folder)
 
 
