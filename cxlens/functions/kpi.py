@@ -167,3 +167,16 @@ def date_key_of(ts: Column) -> Column:
 def month_index(year: Column, month: Column) -> Column:
     """Months since year 0, so consecutive months differ by one across years."""
     return year * 12 + month - 1
+
+
+
+def sorted_by(*cols):
+    """Ordering for a result whose size is bounded by its keys (months, channels, reasons).
+
+    Returns a transform for ``DataFrame.transform``: one exchange into a single partition and a
+    local sort, with no sampling pass, which a range-partitioned global sort would need. Results
+    that grow with the data use ``orderBy`` instead.
+    """
+    def order(df):
+        return df.repartition(1).sortWithinPartitions(*cols)
+    return order

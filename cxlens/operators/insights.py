@@ -45,7 +45,7 @@ def nps_vs_target(star: Star, as_of, months: int = 6, target: float = 55.0) -> D
     return out.select(
         "year", "month", "nps", (F.col("nps") - F.lit(float(target))).alias("gap"),
         (F.col("nps") >= F.lit(float(target))).alias("met"),
-    ).orderBy("year", "month")
+    ).transform(kpi.sorted_by("year", "month"))
 
 
 def fcr_vs_target(star: Star, target: float = 75.0) -> DataFrame:
@@ -130,7 +130,7 @@ def weekly_nps_trend(star: Star) -> DataFrame:
     """NPS and survey volume per ISO week (Monday start) over the whole calendar."""
     cal = star.small("calendar").select("date_id", F.date_trunc("week", "date").cast("date").alias("week_start"))
     g = star.nps.select("date_id", "nps_score").join(cal, "date_id").groupBy("week_start").agg(*kpi.nps_parts())
-    return g.select("week_start", F.col("answers").alias("surveys"), _nps().alias("nps")).orderBy("week_start")
+    return g.select("week_start", F.col("answers").alias("surveys"), _nps().alias("nps")).transform(kpi.sorted_by("week_start"))
 
 
 def executive_quarterly(star: Star) -> DataFrame:
@@ -148,7 +148,7 @@ def executive_quarterly(star: Star) -> DataFrame:
         kpi.round_ratio(F.lit(20) * F.col("csat_sum"), F.col("csat_n"), 1).alias("csat_pct"),
         kpi.round_ratio(F.lit(100) * F.col("resolved"), F.col("contacts"), 1).alias("fcr_pct"),
         F.coalesce(F.col("contacts"), F.lit(0)).alias("contacts"),
-    ).orderBy("year", "quarter")
+    ).transform(kpi.sorted_by("year", "quarter"))
 
 
 def churn_snapshot_bounds(snapshot_months: list[tuple[int, int]], months: int = 6):

@@ -173,7 +173,7 @@ def kpi_cards(star: Star) -> DataFrame:
 
 def nps_trend(star: Star) -> DataFrame:
     """NPS by (year, month) over all data; years never merge."""
-    return measure_nps(star, ["year", "month"]).orderBy("year", "month")
+    return measure_nps(star, ["year", "month"]).transform(kpi.sorted_by("year", "month"))
 
 
 def _share(df: DataFrame, count_col: str) -> Column:
@@ -199,7 +199,7 @@ def contact_reasons(star: Star) -> DataFrame:
     return t.select(
         "reason", "contacts", _share(t, "contacts").alias("share"),
         F.rank().over(Window.partitionBy().orderBy(F.desc("contacts"))).cast("int").alias("rank"),
-    ).orderBy("rank", "reason")
+    ).transform(kpi.sorted_by("rank", "reason"))
 
 
 def channel_scorecard(star: Star) -> DataFrame:

@@ -8,8 +8,8 @@ explicit schema, never inferred, so a drifting file fails at the scan instead of
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,9 +122,6 @@ TEXT_LIMITS = {
     "contacts": {"reason": 80},
 }
 
-# Largest dimension that joins may broadcast; bigger ones are shuffled instead.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def table_path(root: str, stored_name: str) -> str:
     """Path of one stored table inside a star folder."""
@@ -137,43 +134,52 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, stored))
 
 
-@dataclass
 class Star:
     """The six star tables plus the staging feed, as lazy DataFrames.
 
-    ``small(name)`` returns a dimension ready to join: broadcast when its row count is under
-    ``BROADCAST_ROW_LIMIT`` (counted once per star, from Parquet footers), left to a shuffle join
-    otherwise. Customers grow with the business and are never broadcast.
+    Tables are opened on first use, so a job scans only the tables it touches. ``small(name)``
+    returns a dimension to join. No broadcast hint is forced: Spark's planner broadcasts a side
+    whose size estimate (Parquet file size scaled by the columns read) is under
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise, and adaptive execution
+    re-checks with the real size at run time. The calendar and channel list are bounded by
+    construction (days of the calendar, channels of the bank); customers grow with the
+    business and are left to the size check like any fact.
     """
 
-    customers: DataFrame
-    channels: DataFrame
-    calendar: DataFrame
-    nps: DataFrame
-    csat: DataFrame
-    contacts: DataFrame
-    nps_staging: DataFrame | None = None
-    _sizes: dict = field(default_factory=dict, repr=False)
+    def __init__(self, spark: SparkSession | None = None, root: str | None = None, **tables: DataFrame | None):
+        unknown = set(tables) - set(TABLES)
+        if unknown:
+            raise TypeError(f"unknown star tables: {sorted(unknown)}")
+        self._spark = spark
+        self._root = root
+        self._tables = dict(tables)
+
+    def __getattr__(self, name: str):
+        if name.startswith("_") or name not in TABLES:
+            raise AttributeError(name)
+        if name not in self._tables:
+            if self._root is None:
+                self._tables[name] = None
+            elif name == "nps_staging":
+                try:
+                    self._tables[name] = read_table(self._spark, self._root, name)
+                except AnalysisException:
+                    self._tables[name] = None
+            else:
+                self._tables[name] = read_table(self._spark, self._root, name)
+        return self._tables[name]
 
     def small(self, name: str) -> DataFrame:
-        df = getattr(self, name)
-        if name not in self._sizes:
-            self._sizes[name] = df.count()
-        return F.broadcast(df) if self._sizes[name] <= BROADCAST_ROW_LIMIT else df
+        return getattr(self, name)
 
     def replace(self, **tables: DataFrame) -> "Star":
         """A star with some tables swapped, e.g. a freshly loaded NPS fact."""
-        values = {k: getattr(self, k) for k in TABLES}
-        values.update(tables)
-        return Star(**values)
+        return Star(self._spark, self._root, **{**self._tables, **tables})
 
 
 def load_star(spark: SparkSession, root: str) -> Star:
-    """Scan the stored star of one folder with fixed schemas; the staging feed if present."""
-    tables = {name: read_table(spark, root, name) for name in TABLES if name != "nps_staging"}
-    staging_path = table_path(root, TABLES["nps_staging"][0])
-    staging = read_table(spark, root, "nps_staging") if os.path.exists(staging_path) else None
-    return Star(nps_staging=staging, **tables)
+    """The stored star of one folder, each table scanned with its fixed schema when first used."""
+    return Star(spark, root)
 
 
 def read_table_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
