@@ -204,6 +204,9 @@ def read_table_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
         .option("multiLine", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .csv(path)
     )
