@@ -51,3 +51,18 @@ def _integrity_rows() -> list[str]:
 
 STAR_INTEGRITY_REPORT_SQL = "SELECT table_name, check_name, CAST(violations AS BIGINT) AS violations FROM (\n" + \
     "\nUNION ALL\n".join(_integrity_rows()) + "\n)"
+
+FACT_CALENDAR_SQL = """
+WITH bounds AS (
+    SELECT min(d) AS first, max(d) AS last FROM (
+        SELECT strptime(CAST(date_id AS VARCHAR), '%Y%m%d')::DATE AS d FROM nps_responses
+        UNION ALL SELECT strptime(CAST(date_id AS VARCHAR), '%Y%m%d')::DATE FROM csat_responses
+        UNION ALL SELECT strptime(CAST(date_id AS VARCHAR), '%Y%m%d')::DATE FROM contacts
+    )
+), days AS (
+    SELECT CAST(g AS DATE) AS d FROM bounds, generate_series(first, last, INTERVAL 1 DAY) AS t(g)
+)
+SELECT CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date_id, d AS date, year(d) AS year, month(d) AS month,
+       quarter(d) AS quarter, weekofyear(d) AS iso_week, dayname(d) AS weekday
+FROM days
+"""

@@ -16,6 +16,7 @@ from cxlens.plans import publish
 from cxlens.streaming import staging_feed
 from cxlens.session import run_folder
 from cxlens.sources import layout
+from cxlens.sources.calendar import fact_calendar as _fact_calendar
 from cxlens.sources.tables import load_star
 
 # Reporting clock: the close of the last loaded day (12:00 on 2025-06-30). Pass another clock
@@ -196,6 +197,11 @@ def daily_channel_kpis(spark: SparkSession, root: str) -> DataFrame:
     return insights.daily_channel_kpis(load_star(spark, root))
 
 
+def fact_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar dimension rebuilt over the span of days the facts refer to."""
+    return _fact_calendar(load_star(spark, root))
+
+
 # Validation.
 
 def primary_key_violations(spark: SparkSession, root: str) -> DataFrame:

@@ -52,6 +52,7 @@ REFERENCE_SQL: dict[str, str] = {
     "foreign_key_orphans": quality_sql.FOREIGN_KEY_ORPHANS_SQL,
     "domain_violations": quality_sql.DOMAIN_VIOLATIONS_SQL,
     "star_integrity_report": quality_sql.STAR_INTEGRITY_REPORT_SQL,
+    "fact_calendar": quality_sql.FACT_CALENDAR_SQL,
     "dedup_surveys": ingest_sql.DEDUP_SURVEYS_SQL,
     "conform_staging": ingest_sql.CONFORM_STAGING_SQL,
     "new_surveys": ingest_sql.NEW_SURVEYS_SQL,
