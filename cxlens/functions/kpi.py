@@ -180,3 +180,19 @@ def sorted_by(*cols):
     def order(df):
         return df.repartition(1).sortWithinPartitions(*cols)
     return order
+
+
+def pick_per_group(df, keys: list[str], order: list[str], latest: bool = True):
+    """One whole row per group of ``keys``: the row with the greatest (or least) ``order`` values.
+
+    Ordering compares ``order`` left to right, NULL below any value; remaining columns break
+    exact ties so the pick is deterministic. It is a grouped max (or min) over the row packed as
+    a struct, not a ranking window: the aggregate is combined map-side, so a group holding a
+    third of all rows reaches the shuffle as one row per task instead of being sorted whole in
+    one task. NULL key values form one group.
+    """
+    rest = [c for c in df.columns if c not in order]
+    packed = F.struct(*[F.col(c) for c in order + rest])
+    best = F.max(packed) if latest else F.min(packed)
+    picked = df.groupBy(*[F.col(k) for k in keys]).agg(best.alias("_row"))
+    return picked.select(*[F.col(f"_row.{c}").alias(c) for c in df.columns])

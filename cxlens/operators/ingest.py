@@ -26,7 +26,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -58,9 +58,8 @@ def dedup_surveys(nps: DataFrame, start, end) -> DataFrame:
     they are. Running it twice equals running it once.
     """
     inside = F.coalesce(in_window(F.col("sent_at"), start, end), F.lit(False))
-    w = Window.partitionBy(*DEDUP_KEYS).orderBy(F.desc("sent_at"), F.desc("survey_id"))
-    kept = nps.where(inside).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-    return nps.where(~inside).unionByName(kept).select(*NPS_COLUMNS)
+    kept = kpi.pick_per_group(nps.where(inside).select(*NPS_COLUMNS), DEDUP_KEYS, ["sent_at", "survey_id"])
+    return nps.where(~inside).select(*NPS_COLUMNS).unionByName(kept)
 
 
 def channel_key(c: Column) -> Column:

@@ -21,7 +21,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -124,11 +124,8 @@ class StreamLoad:
         try:
             looked.where(F.col("reject_reason").isNotNull()).select(*NPS_STAGING.fieldNames(), "reject_reason") \
                 .write.mode("overwrite").parquet(f"{self.folder}/quarantine/batch={batch_id}")
-            first = Window.partitionBy("survey_id").orderBy("received_at")
-            earliest = (
-                looked.where(F.col("reject_reason").isNull())
-                .withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1)
-            )
+            earliest = kpi.pick_per_group(
+                looked.where(F.col("reject_reason").isNull()), ["survey_id"], ["received_at"], latest=False)
             stored = self.star.nps.select("survey_id").unionByName(
                 self._appended().where(F.col("batch") != batch_id).select("survey_id"))
             new_rows = _fact_rows(earliest.join(stored, "survey_id", "left_anti"))
@@ -209,8 +206,7 @@ def running_nps_by_channel_day(star: Star, feed: str, folder: str, files_per_bat
     ids_schema = T.StructType([T.StructField("survey_id", T.LongType()), T.StructField("batch", T.LongType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first = Window.partitionBy("survey_id").orderBy("received_at")
-        earliest = batch.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1)
+        earliest = kpi.pick_per_group(batch, ["survey_id"], ["received_at"], latest=False)
         counted = _read_or_empty(spark, f"{folder}/ids", ids_schema).where(F.col("batch") != batch_id).select("survey_id")
         fresh = earliest.join(counted, "survey_id", "left_anti")
         ids_path = f"{folder}/ids/batch={batch_id}"
