@@ -14,11 +14,12 @@ One window load, for dates [start, end], does:
 
 "Inside" means start 00:00 <= t <= end 00:00, so later times on the end day are outside.
 
-Storage: the loaded table lives in a table folder as numbered versions laid out by month, and
-the load log doubles as the commit record: a version counts once its log row exists. A run
-reads the latest committed version, writes the next one, then appends its log row. A run that
-stops anywhere before the log row leaves the table as it was, and rerunning it rewrites the
-same version; a finished run followed by a rerun appends nothing new.
+Storage: the loaded table lives in a table folder. Each run writes, as the next version, only
+the months its window can change (laid out by month), plus a manifest naming the version that
+holds each month; the load log doubles as the commit record: a version counts once its log
+row exists. A run reads the latest committed version, writes the next one, then appends its
+log row. A run that stops anywhere before the log row leaves the table as it was, and rerunning
+it rewrites the same version; a finished run followed by a rerun appends nothing new.
 """
 
 from __future__ import annotations
@@ -150,12 +151,24 @@ def validate_append(rows: DataFrame, calendar: DataFrame) -> None:
 LOG_SCHEMA = T.StructType(list(LOAD_LOG.fields) + [T.StructField("table_version", T.IntegerType())])
 
 
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("year_month", T.IntegerType()),
+    T.StructField("version", T.IntegerType()),
+    T.StructField("has_rows", T.BooleanType()),
+])
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 @dataclass
 class NpsTable:
-    """A loaded NPS fact in a table folder: numbered month-layout versions plus the load log.
-
-    ``folder/versions/v=N`` holds version N; ``folder/load_log`` holds one row per completed
-    run, naming the version it committed. Version 0 is the source table the folder starts from.
+    """A loaded NPS fact in a table folder: month folders written per version, plus the load log.
+
+    ``folder/versions/v=N/year_month=M`` holds month M as written by version N, and
+    ``folder/manifests/v=N`` lists, for every month written by versions 1 to N, the version
+    holding its current rows (``has_rows`` false when the month was emptied). Months no version
+    wrote are read from the source table. ``folder/load_log`` holds one row per completed run,
+    naming the version it committed; a version counts only once that row exists. Version 0 is
+    the source table the folder starts from.
     """
 
     spark: SparkSession
@@ -169,6 +182,9 @@ class NpsTable:
     def version_path(self, version: int) -> str:
         return f"{self.folder}/versions/v={version:06d}"
 
+    def manifest_path(self, version: int) -> str:
+        return f"{self.folder}/manifests/v={version:06d}"
+
     def log(self) -> DataFrame:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
@@ -179,11 +195,59 @@ class NpsTable:
         latest = self.log().agg(F.max("table_version").alias("v")).first()["v"]
         return int(latest) if latest is not None else 0
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def manifest(self, version: int) -> DataFrame:
+        if version == 0:
+            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path(version))
+
+    def _month_path(self, version: int, month) -> str:
+        return f"{self.version_path(version)}/year_month={NULL_PARTITION if month is None else month}"
+
+    def read(self, version: int | None = None, months: list | None = None) -> DataFrame:
+        """Rows of a version, optionally only those of some months (``None`` in ``months``
+        selects rows with no day key).
+
+        The manifest is one row per month, so it is read to the driver to list the month
+        folders; the facts themselves are only scanned by the executors.
+        """
         v = self.current_version() if version is None else version
-        if v == 0:
-            return self.source.select(*NPS_COLUMNS)
-        return layout.read_fact_layout(self.spark, self.version_path(v), "nps").select(*NPS_COLUMNS)
+        entries = self.manifest(v).collect()
+        if months is not None:
+            entries = [e for e in entries if e.year_month in months]
+        written = {e.year_month for e in entries}
+        ym = layout.year_month(F.col("date_id"))
+        from_source = ~F.coalesce(ym.isin([m for m in written if m is not None]), F.lit(False))
+        if None in written:
+            from_source = from_source & ym.isNotNull()
+        if months is not None:
+            wanted = F.coalesce(ym.isin([m for m in months if m is not None]), F.lit(False))
+            if None in months:
+                wanted = wanted | ym.isNull()
+            from_source = from_source & wanted
+        parts = [self.source.select(*NPS_COLUMNS).where(from_source)]
+        paths = [self._month_path(e.version, e.year_month) for e in entries if e.has_rows]
+        if paths:
+            schema = T.StructType(list(NPS.fields) + [T.StructField("v", T.IntegerType()),
+                                                      T.StructField("year_month", T.IntegerType())])
+            laid = self.spark.read.schema(schema).option("basePath", f"{self.folder}/versions").parquet(*paths)
+            parts.append(laid.select(*NPS_COLUMNS))
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def write_months(self, version: int, previous: int, rows: DataFrame, months: list) -> None:
+        """Write ``rows`` (all rows of ``months``) as version ``version`` and its manifest.
+
+        Rerunning the same version overwrites both, so a run that stopped midway is simply
+        repeated.
+        """
+        path = self.version_path(version)
+        layout.write_fact_layout(rows, "nps", path)
+        full = T.StructType(list(NPS.fields) + [T.StructField("year_month", T.IntegerType())])
+        filled = {r.year_month for r in self.spark.read.schema(full).parquet(path).select("year_month").distinct().collect()}
+        kept = [e for e in self.manifest(previous).collect() if e.year_month not in months]
+        entries = [(e.year_month, e.version, e.has_rows) for e in kept]
+        entries += [(m, version, m in filled) for m in months]
+        self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite") \
+            .parquet(self.manifest_path(version))
 
 
 @dataclass
@@ -194,10 +258,26 @@ class LoadResult:
     version: int
 
 
+def touched_months(current: DataFrame, appended: DataFrame, start, end) -> list:
+    """Months (yyyyMM of the day key, ``None`` for no key) a window load can change.
+
+    A dedup group shares one day key, so dedup only changes months holding rows sent inside the
+    window; appends only change the months they land in. The list is bounded by the number of
+    months, so it is collected.
+    """
+    inside = current.where(in_window(F.col("sent_at"), start, end)).select("date_id")
+    keys = inside.unionByName(appended.select("date_id"))
+    return [r.ym for r in keys.select(layout.year_month(F.col("date_id")).alias("ym")).distinct().collect()]
+
+
 def load_nps(star: Star, target: NpsTable, start, end, run_at: datetime | None = None, dedup_after: bool = False,
              process: str = PROCESS, before_commit=None) -> LoadResult:
     """One window load of the staging feed into the NPS table folder; returns the new table.
 
+    Only the months the window can change are rewritten (``touched_months``); the other months
+    stay in the folders that hold them, so a run's write cost follows the window, not the table.
+    The whole id column is still read once, since an id already loaded in any month is skipped.
+
     ``before_commit`` (optional callable) runs after the table write and before the log row;
     a failure there, or anywhere before, leaves the committed table and the log unchanged.
     """
@@ -210,10 +290,11 @@ def load_nps(star: Star, target: NpsTable, start, end, run_at: datetime | None =
     new_surveys(conformed, deduped).write.mode("overwrite").parquet(candidates_path)
     appended = spark.read.schema(NPS).parquet(candidates_path)
     validate_append(appended, star.calendar)
-    table = deduped.unionByName(appended)
+    months = touched_months(current, appended, start, end)
+    changed = dedup_surveys(target.read(version, months), start, end).unionByName(appended)
     if dedup_after:
-        table = dedup_surveys(table, start, end)
-    layout.write_fact_layout(table, "nps", target.version_path(version + 1))
+        changed = dedup_surveys(changed, start, end)
+    target.write_months(version + 1, version, changed, months)
     inserted = appended.count()
     if before_commit is not None:
         before_commit()

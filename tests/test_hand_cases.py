@@ -176,6 +176,30 @@ def test_conform_rejects(spark):
     assert reasons == {1: "bad_score", 2: "bad_score", 3: "bad_score", 4: "unknown_customer", 5: "unknown_channel", 7: "unknown_channel"}
 
 
+def test_load_rewrites_only_the_months_its_window_touches(spark, tmp_path):
+    import os
+    jan, mar = date(2025, 1, 10), date(2025, 3, 5)
+    nps = [
+        nps_row(10, 1, jan, 8),
+        nps_row(11, 1, mar, 9, sent_at=datetime(2025, 3, 5, 10)),
+        nps_row(12, 1, mar, 3, sent_at=datetime(2025, 3, 5, 8)),
+        (13, 1, 1, None, 7, "passive", None, "card", None),
+    ]
+    t_mar, t_apr = datetime(2025, 3, 7, 9), datetime(2025, 4, 3, 9)
+    staging = [(20, 1, "App", t_mar, 10, None, "p", t_mar), (21, 1, "App", t_apr, 2, None, "p", t_apr)]
+    star = make_star(spark, customers=[customer_row(1)], nps=nps, nps_staging=staging)
+    target = ingest.NpsTable(spark, f"{tmp_path}/t", star.nps)
+    march = ingest.load_nps(star, target, "2025-03-01", "2025-03-31")
+    assert sorted(r.survey_id for r in march.table.collect()) == [10, 11, 13, 20]
+    assert sorted(d for d in os.listdir(target.version_path(1)) if d.startswith("year_month=")) == ["year_month=202503"]
+    april = ingest.load_nps(star, target, "2025-04-01", "2025-04-30")
+    assert sorted(r.survey_id for r in april.table.collect()) == [10, 11, 13, 20, 21]
+    assert sorted(d for d in os.listdir(target.version_path(2)) if d.startswith("year_month=")) == ["year_month=202504"]
+    held = {(r.year_month, r.version) for r in target.manifest(2).collect()}
+    assert held == {(202503, 1), (202504, 2)}
+    assert sorted(r.survey_id for r in target.read(1).collect()) == [10, 11, 13, 20]
+
+
 def test_load_twice_keeps_duplicates_then_dedup_after(spark, tmp_path):
     t1, t2 = datetime(2025, 3, 5, 9), datetime(2025, 3, 5, 11)
     staging = [(1, 1, "App", t1, 9, None, "p", t1), (2, 1, "App", t2, 3, None, "p", t2)]
