@@ -24,7 +24,7 @@ it rewrites the same version; a finished run followed by a rerun appends nothing
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -174,6 +174,7 @@ class NpsTable:
     spark: SparkSession
     folder: str
     source: DataFrame
+    _entries: dict = field(default_factory=dict, init=False, repr=False)
 
     @property
     def log_path(self) -> str:
@@ -200,6 +201,13 @@ class NpsTable:
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
         return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path(version))
 
+    def manifest_entries(self, version: int) -> list:
+        """The manifest rows of a version; kept once read, since a written manifest only
+        changes when this object rewrites it."""
+        if version not in self._entries:
+            self._entries[version] = self.manifest(version).collect()
+        return self._entries[version]
+
     def _month_path(self, version: int, month) -> str:
         return f"{self.version_path(version)}/year_month={NULL_PARTITION if month is None else month}"
 
@@ -211,7 +219,7 @@ class NpsTable:
         folders; the facts themselves are only scanned by the executors.
         """
         v = self.current_version() if version is None else version
-        entries = self.manifest(v).collect()
+        entries = self.manifest_entries(v)
         if months is not None:
             entries = [e for e in entries if e.year_month in months]
         written = {e.year_month for e in entries}
@@ -243,11 +251,12 @@ class NpsTable:
         layout.write_fact_layout(rows, "nps", path)
         full = T.StructType(list(NPS.fields) + [T.StructField("year_month", T.IntegerType())])
         filled = {r.year_month for r in self.spark.read.schema(full).parquet(path).select("year_month").distinct().collect()}
-        kept = [e for e in self.manifest(previous).collect() if e.year_month not in months]
+        kept = [e for e in self.manifest_entries(previous) if e.year_month not in months]
         entries = [(e.year_month, e.version, e.has_rows) for e in kept]
         entries += [(m, version, m in filled) for m in months]
         self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite") \
             .parquet(self.manifest_path(version))
+        self._entries.pop(version, None)
 
 
 @dataclass
