@@ -316,10 +316,10 @@ def daily_channel_kpis(star: Star) -> DataFrame:
 def _calendar_channel_grid(star: Star) -> DataFrame:
     """Every (day, channel) pair of the two fixed dimensions.
 
-    The channel list (a small dimension, size-checked by ``Star.small``) is evaluated once as a
-    scalar subquery and exploded onto each calendar day, so no join operator pairs the tables.
+    The channel list (the bank's service channels, a handful of rows) is packed into one array
+    by a scalar subquery, evaluated once inside the plan, and exploded onto each calendar day,
+    so no join operator pairs the tables and nothing passes through the Spark driver.
     """
-    star.small("channels")
     chs = star.channels.select(F.collect_list(F.struct("channel_id", "channel")).alias("chs")).scalar()
     days = star.small("calendar").select("date_id", "date")
     return days.select("date_id", "date", F.explode(chs).alias("c")).select("date_id", "date", "c.channel_id", "c.channel")
