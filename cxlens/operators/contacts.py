@@ -84,6 +84,52 @@ def repeat_contact_rate(star: Star, days: int = 7) -> DataFrame:
                     kpi.pct(F.col("repeated"), F.col("contacts")).alias("repeat_pct"))
 
 
+def channel_switching(star: Star) -> DataFrame:
+    """Customers moving between assisted and digital service, month over month.
+
+    Distinct contacts with a customer, a calendar day and a known channel count. A channel is
+    digital when its type is ``digital`` (case-insensitive) and assisted otherwise (phone, in
+    person). A customer-month is ``digital`` when it has more digital than assisted contacts,
+    ``assisted`` when it has more assisted ones, and mixed on a tie. Each customer-month is
+    compared with the same customer's previous calendar month; customers without contacts in
+    either month are not compared. One row per (year, month) of the later month:
+    ``customers`` compared, ``assisted_before`` (assisted in the previous month),
+    ``moved_to_digital`` (assisted then digital), ``moved_to_assisted`` (digital then
+    assisted) and ``to_digital_pct`` = 100 x moved_to_digital / assisted_before, unrounded.
+
+    Contacts are first counted per (customer, month), so the self-join pairs one row per
+    customer and month on each side, however many contacts a customer has; both sides are
+    keyed by (customer, month index) and the grouped side keeps its partitioning.
+    """
+    cal = star.small("calendar").select("date_id", kpi.month_index(F.col("year"), F.col("month")).alias("idx"))
+    ch = star.small("channels").select("channel_id", (F.lower(F.col("channel_type")) == "digital").alias("digital"))
+    per_month = (
+        star.contacts.where(F.col("customer_id").isNotNull())
+        .select("interaction_id", "customer_id", "channel_id", "date_id")
+        .join(cal, "date_id").join(ch, "channel_id")
+        .select("interaction_id", "customer_id", "idx", "digital").distinct()
+        .groupBy("customer_id", "idx")
+        .agg(F.count_if(F.coalesce(F.col("digital"), F.lit(False))).alias("d"),
+             F.count_if(~F.coalesce(F.col("digital"), F.lit(False))).alias("a"))
+        .select("customer_id", "idx",
+                F.when(F.col("d") > F.col("a"), F.lit("digital"))
+                .when(F.col("a") > F.col("d"), F.lit("assisted")).otherwise(F.lit("mixed")).alias("mode"))
+    )
+    before = per_month.select("customer_id", (F.col("idx") + 1).alias("idx"), F.col("mode").alias("before"))
+    pairs = per_month.join(before, ["customer_id", "idx"])
+    g = pairs.groupBy("idx").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("before") == "assisted").alias("assisted_before"),
+        F.count_if((F.col("before") == "assisted") & (F.col("mode") == "digital")).alias("moved_to_digital"),
+        F.count_if((F.col("before") == "digital") & (F.col("mode") == "assisted")).alias("moved_to_assisted"),
+    )
+    return g.select(
+        F.floor(F.col("idx") / 12).cast("int").alias("year"), (F.col("idx") % 12 + 1).cast("int").alias("month"),
+        "customers", "assisted_before", "moved_to_digital", "moved_to_assisted",
+        kpi.pct(F.col("moved_to_digital"), F.col("assisted_before")).alias("to_digital_pct"),
+    ).transform(kpi.sorted_by("year", "month"))
+
+
 def customer_kpi_profile(star: Star) -> DataFrame:
     """One row per customer with survey, CSAT and contact counts and KPIs over all history."""
     nps = star.nps.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(

@@ -57,3 +57,27 @@ FROM bank_customers b
 LEFT JOIN n ON n.customer_id = b.customer_id LEFT JOIN s ON s.customer_id = b.customer_id
 LEFT JOIN i ON i.customer_id = b.customer_id
 """
+
+CHANNEL_SWITCHING_SQL = """
+WITH base AS (
+  SELECT DISTINCT i.interaction_id, i.customer_id, d.year * 12 + d.month - 1 AS idx,
+         coalesce(lower(c.channel_type) = 'digital', false) AS digital
+  FROM contacts i
+  JOIN calendar_days d ON i.date_id = d.date_id JOIN channels c ON i.channel_id = c.channel_id
+  WHERE i.customer_id IS NOT NULL),
+m AS (
+  SELECT customer_id, idx,
+         CASE WHEN count(*) FILTER (WHERE digital) > count(*) FILTER (WHERE NOT digital) THEN 'digital'
+              WHEN count(*) FILTER (WHERE NOT digital) > count(*) FILTER (WHERE digital) THEN 'assisted'
+              ELSE 'mixed' END AS mode
+  FROM base GROUP BY 1, 2)
+SELECT CAST(floor(cur.idx / 12) AS INTEGER) AS year, CAST(cur.idx % 12 + 1 AS INTEGER) AS month,
+       count(*) AS customers,
+       count(*) FILTER (WHERE prev.mode = 'assisted') AS assisted_before,
+       count(*) FILTER (WHERE prev.mode = 'assisted' AND cur.mode = 'digital') AS moved_to_digital,
+       count(*) FILTER (WHERE prev.mode = 'digital' AND cur.mode = 'assisted') AS moved_to_assisted,
+       CAST(count(*) FILTER (WHERE prev.mode = 'assisted' AND cur.mode = 'digital') AS DOUBLE) * 100.0
+         / NULLIF(count(*) FILTER (WHERE prev.mode = 'assisted'), 0) AS to_digital_pct
+FROM m cur JOIN m prev ON prev.customer_id = cur.customer_id AND prev.idx + 1 = cur.idx
+GROUP BY 1, 2
+"""

@@ -313,6 +313,10 @@ def repeat_contact_rate(spark: SparkSession, root: str) -> DataFrame:
     return contacts.repeat_contact_rate(load_star(spark, root))
 
 
+def channel_switching(spark: SparkSession, root: str) -> DataFrame:
+    return contacts.channel_switching(load_star(spark, root))
+
+
 def customer_kpi_profile(spark: SparkSession, root: str) -> DataFrame:
     return contacts.customer_kpi_profile(load_star(spark, root))
 

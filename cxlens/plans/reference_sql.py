@@ -67,6 +67,7 @@ REFERENCE_SQL: dict[str, str] = {
     "agent_scorecard": contacts_sql.AGENT_SCORECARD_SQL,
     "escalation_by_reason": contacts_sql.ESCALATION_BY_REASON_SQL,
     "repeat_contact_rate": contacts_sql.REPEAT_CONTACT_RATE_SQL,
+    "channel_switching": contacts_sql.CHANNEL_SWITCHING_SQL,
     "customer_kpi_profile": contacts_sql.CUSTOMER_KPI_PROFILE_SQL,
     "fact_month_layout": contacts_sql.FACT_MONTH_LAYOUT_SQL,
 }

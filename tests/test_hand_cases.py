@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cxlens.functions import kpi
-from cxlens.operators import ingest, insights, measures, reports
+from cxlens.operators import contacts, ingest, insights, measures, reports
 from star_builder import contact_row, csat_row, customer_row, make_star, nps_row
 
 CLOCK = "2025-06-30 12:00:00"
@@ -273,3 +273,21 @@ def test_repeat_contacts_window(spark):
 def test_month_snapshots_bounds():
     bounds = insights.churn_snapshot_bounds([(2025, 2), (2025, 6)])
     assert bounds == [(202502, date(2024, 8, 29), date(2025, 2, 28)), (202506, date(2024, 12, 31), date(2025, 6, 30))]
+
+
+def test_channel_switching_compares_consecutive_months(spark):
+    jan, feb, mar = date(2025, 1, 15), date(2025, 2, 15), date(2025, 3, 15)
+    rows = [
+        contact_row(1, 1, jan, channel_id=4), contact_row(2, 1, feb, channel_id=1),
+        contact_row(3, 2, jan, channel_id=1), contact_row(4, 2, feb, channel_id=2),
+        contact_row(5, 3, jan, channel_id=4), contact_row(6, 3, jan, channel_id=3), contact_row(7, 3, feb, channel_id=1),
+        contact_row(8, 4, jan, channel_id=2), contact_row(9, 4, mar, channel_id=1),
+        contact_row(10, 5, jan, channel_id=2), contact_row(11, 5, feb, channel_id=1), contact_row(11, 5, feb, channel_id=1),
+        contact_row(12, None, jan, channel_id=2), contact_row(13, None, feb, channel_id=1),
+    ]
+    star = make_star(spark, contacts=rows)
+    got = [tuple(r) for r in contacts.channel_switching(star).collect()]
+    # February: customers 1, 2, 3 and 5 were also active in January; 1 and 5 were assisted and moved
+    # to digital, 2 moved the other way, 3 was mixed. Customer 4 skipped February, so March compares
+    # nobody. The repeated contact 11 counts once.
+    assert got == [(2025, 2, 4, 2, 2, 1, 100.0)]
