@@ -93,6 +93,48 @@ def region_scorecard(star: Star) -> DataFrame:
     )
 
 
+# Tenure bands: upper bound in years (exclusive) and label; 10 years and more is the last band.
+TENURE_BANDS = [(1, "under 1 year"), (3, "1-3 years"), (5, "3-5 years"), (10, "5-10 years")]
+TENURE_OPEN_BAND = "10+ years"
+
+
+def tenure_band(years: Column) -> Column:
+    """Band label of a tenure in years; ``unknown`` for NULL."""
+    band = F.when(years.isNull(), F.lit("unknown"))
+    for upper, label in TENURE_BANDS:
+        band = band.when(years < upper, F.lit(label))
+    return band.otherwise(F.lit(TENURE_OPEN_BAND))
+
+
+def nps_by_tenure_band(star: Star) -> DataFrame:
+    """NPS and survey counts per customer tenure band and month, to see whether newer customers
+    score differently from long-standing ones.
+
+    Surveys of a calendar day count (others drop). A customer stored more than once takes its
+    largest tenure; a survey whose customer is NULL, unknown or without tenure falls in the
+    ``unknown`` band. NPS is unrounded. Surveys are reduced to counts per (customer, month)
+    before the customer join, so a heavy customer crosses the join as one row per month.
+    """
+    cal = star.small("calendar").select("date_id", "year", "month")
+    per_customer = (
+        star.nps.select("customer_id", "date_id", "nps_score").join(cal, "date_id")
+        .groupBy("customer_id", "year", "month").agg(*kpi.nps_parts())
+    )
+    tenure = (
+        star.customers.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id").agg(F.max("tenure_years").alias("tenure_years"))
+    )
+    g = (
+        per_customer.join(tenure, "customer_id", "left")
+        .groupBy("year", "month", tenure_band(F.col("tenure_years")).alias("tenure_band"))
+        .agg(*kpi.sum_parts(["answers", "promoters", "detractors"]))
+    )
+    return g.select(
+        "year", "month", "tenure_band", F.col("answers").alias("surveys"), "promoters", "detractors",
+        kpi.nps_value(F.col("promoters"), F.col("detractors"), F.col("answers")).alias("nps"),
+    ).transform(kpi.sorted_by("year", "month", "tenure_band"))
+
+
 def nps_period_change(star: Star) -> DataFrame:
     """NPS of the first and last month with surveys and the change between them."""
     cal = star.small("calendar").select("date_id", "year", "month")

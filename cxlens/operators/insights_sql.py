@@ -169,3 +169,18 @@ LEFT JOIN n ON n.date_id = d.date_id AND n.channel_id = c.channel_id
 LEFT JOIN s ON s.date_id = d.date_id AND s.channel_id = c.channel_id
 LEFT JOIN i ON i.date_id = d.date_id AND i.channel_id = c.channel_id
 """
+
+NPS_BY_TENURE_BAND_SQL = f"""
+WITH t AS (SELECT customer_id, max(tenure_years) AS tenure FROM bank_customers
+           WHERE customer_id IS NOT NULL GROUP BY 1),
+s AS (SELECT d.year, d.month, n.nps_score,
+             CASE WHEN t.tenure IS NULL THEN 'unknown' WHEN t.tenure < 1 THEN 'under 1 year'
+                  WHEN t.tenure < 3 THEN '1-3 years' WHEN t.tenure < 5 THEN '3-5 years'
+                  WHEN t.tenure < 10 THEN '5-10 years' ELSE '10+ years' END AS tenure_band
+      FROM nps_responses n JOIN calendar_days d ON n.date_id = d.date_id
+      LEFT JOIN t ON t.customer_id = n.customer_id)
+SELECT year, month, tenure_band, count(*) AS surveys,
+       count(*) FILTER (WHERE nps_score >= 9) AS promoters,
+       count(*) FILTER (WHERE nps_score < 7 OR nps_score IS NULL) AS detractors, {_NPS} AS nps
+FROM s GROUP BY 1, 2, 3
+"""

@@ -145,6 +145,10 @@ def region_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return insights.region_scorecard(load_star(spark, root))
 
 
+def nps_by_tenure_band(spark: SparkSession, root: str) -> DataFrame:
+    return insights.nps_by_tenure_band(load_star(spark, root))
+
+
 def nps_period_change(spark: SparkSession, root: str) -> DataFrame:
     return insights.nps_period_change(load_star(spark, root))
 

@@ -36,6 +36,7 @@ REFERENCE_SQL: dict[str, str] = {
     "fcr_point_value": insights_sql.FCR_POINT_VALUE_SQL,
     "segment_scorecard": insights_sql.SEGMENT_SCORECARD_SQL,
     "region_scorecard": insights_sql.REGION_SCORECARD_SQL,
+    "nps_by_tenure_band": insights_sql.NPS_BY_TENURE_BAND_SQL,
     "nps_period_change": insights_sql.NPS_PERIOD_CHANGE_SQL,
     "retention_list": insights_sql.RETENTION_LIST_SQL,
     "weekly_nps_trend": insights_sql.WEEKLY_NPS_TREND_SQL,

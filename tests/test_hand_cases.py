@@ -291,3 +291,22 @@ def test_channel_switching_compares_consecutive_months(spark):
     # to digital, 2 moved the other way, 3 was mixed. Customer 4 skipped February, so March compares
     # nobody. The repeated contact 11 counts once.
     assert got == [(2025, 2, 4, 2, 2, 1, 100.0)]
+
+
+def test_nps_by_tenure_band_edges_and_unknowns(spark):
+    from decimal import Decimal
+
+    def cust(cid, years):
+        return (cid, "Retail", None if years is None else Decimal(years), "App", "North", True)
+
+    customers = [cust(1, "0.99"), cust(2, "1.00"), cust(3, "10.00"), cust(4, None), cust(5, "2.00"), cust(5, "12.00")]
+    nps = [nps_row(1, 1, D, 10), nps_row(2, 2, D, 9), nps_row(3, 3, D, 3), nps_row(4, 4, D, 8),
+           nps_row(5, 5, D, 10), nps_row(6, 99, D, 0), nps_row(7, None, D, None)]
+    star = make_star(spark, customers=customers, nps=nps)
+    got = {r.tenure_band: (r.surveys, r.promoters, r.detractors, r.nps) for r in insights.nps_by_tenure_band(star).collect()}
+    assert got == {
+        "under 1 year": (1, 1, 0, 100.0),
+        "1-3 years": (1, 1, 0, 100.0),
+        "10+ years": (2, 1, 1, 0.0),
+        "unknown": (3, 0, 2, -200 / 3),
+    }
