@@ -58,9 +58,11 @@ def dedup_surveys(nps: DataFrame, start, end) -> DataFrame:
     NULL keys group together. Rows sent outside the window, or with no send time, stay as
     they are. Running it twice equals running it once.
     """
-    inside = F.coalesce(in_window(F.col("sent_at"), start, end), F.lit(False))
-    kept = kpi.pick_per_group(nps.where(inside).select(*NPS_COLUMNS), DEDUP_KEYS, ["sent_at", "survey_id"])
-    return nps.where(~inside).select(*NPS_COLUMNS).unionByName(kept)
+    sent = F.col("sent_at")
+    lo, hi = window_bounds(start, end)
+    kept = kpi.pick_per_group(nps.where(sent.between(lo, hi)).select(*NPS_COLUMNS), DEDUP_KEYS, ["sent_at", "survey_id"])
+    outside = sent.isNull() | (sent < lo) | (sent > hi)
+    return nps.where(outside).select(*NPS_COLUMNS).unionByName(kept)
 
 
 def channel_key(c: Column) -> Column:
