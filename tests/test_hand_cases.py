@@ -310,3 +310,31 @@ def test_nps_by_tenure_band_edges_and_unknowns(spark):
         "10+ years": (2, 1, 1, 0.0),
         "unknown": (3, 0, 2, -200 / 3),
     }
+
+
+@pytest.mark.parametrize("latest", [True, False])
+def test_pick_per_group_matches_brute_force(spark, latest):
+    import random
+
+    rng = random.Random(7)
+
+    def maybe(v):
+        return None if rng.random() < 0.2 else v
+
+    rows = [(maybe(rng.randint(1, 3)), maybe(rng.randint(1, 2)), maybe(rng.randint(0, 4)), maybe(rng.randint(0, 3)),
+             maybe(rng.choice("abc"))) for _ in range(300)]
+    rows += rows[:20]
+    df = spark.createDataFrame(rows, "k1 int, k2 int, o1 int, o2 int, note string")
+    got = [tuple(r) for r in kpi.pick_per_group(df, ["k1", "k2"], ["o1", "o2"], latest=latest).collect()]
+
+    def rank(r):
+        # NULL sorts below any value; order columns first, then the rest in column order.
+        k1, k2, o1, o2, note = r
+        return tuple((0,) if v is None else (1, v) for v in (o1, o2, k1, k2, note))
+
+    groups = {}
+    for r in rows:
+        groups.setdefault((r[0], r[1]), []).append(r)
+    pick = max if latest else min
+    expected = [pick(g, key=rank) for g in groups.values()]
+    assert sorted(got, key=rank) == sorted(expected, key=rank)

@@ -120,7 +120,8 @@ def test_dedup_is_idempotent(spark, sf001):
 
 def test_plans_have_no_python_or_cartesian(spark, sf001):
     for name in ("executive_monthly_day_weighted", "channel_alerts", "dissatisfaction_drivers", "daily_channel_kpis",
-                 "repeat_contact_rate", "customer_kpi_profile", "measure_tickets"):
+                 "repeat_contact_rate", "customer_kpi_profile", "measure_tickets", "channel_switching",
+                 "nps_by_tenure_band", "dashboard_detail"):
         plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
