@@ -217,7 +217,7 @@ class NpsTable:
         """Rows of a version, optionally only those of some months (``None`` in ``months``
         selects rows with no day key).
 
-        The manifest is one row per month, so it is read to the driver to list the month
+        The manifest is one row per month, so it is read to the Spark driver to list the month
         folders; the facts themselves are only scanned by the executors.
         """
         v = self.current_version() if version is None else version
