@@ -71,6 +71,19 @@ def _fact_rows(df: DataFrame) -> DataFrame:
     )
 
 
+def not_seen(batch: DataFrame, seen_ids: DataFrame) -> DataFrame:
+    """Rows of a micro-batch whose ``survey_id`` is not among ``seen_ids``.
+
+    The ids seen so far grow with the feed while a micro-batch stays small, so the seen ids are
+    first narrowed to those of the batch (a semi-join whose small side is the batch's distinct
+    ids, which the planner can broadcast: the seen ids are then scanned, never shuffled), and
+    the batch is anti-joined with that short list.
+    """
+    batch_ids = batch.select("survey_id").where(F.col("survey_id").isNotNull()).distinct()
+    met = seen_ids.select("survey_id").join(batch_ids, "survey_id", "left_semi")
+    return batch.join(met, "survey_id", "left_anti")
+
+
 LOG_SCHEMA = T.StructType([
     T.StructField("process", T.StringType()), T.StructField("run_at", T.TimestampNTZType()),
     T.StructField("rows_inserted", T.LongType()), T.StructField("batch_id", T.LongType()),
@@ -128,7 +141,7 @@ class StreamLoad:
                 looked.where(F.col("reject_reason").isNull()), ["survey_id"], ["received_at"], latest=False)
             stored = self.star.nps.select("survey_id").unionByName(
                 self._appended().where(F.col("batch") != batch_id).select("survey_id"))
-            new_rows = _fact_rows(earliest.join(stored, "survey_id", "left_anti"))
+            new_rows = _fact_rows(not_seen(earliest, stored))
             path = f"{self.folder}/appended/batch={batch_id}"
             new_rows.write.mode("overwrite").parquet(path)
             inserted = self.spark.read.schema(NPS).parquet(path).count()
@@ -208,7 +221,7 @@ def running_nps_by_channel_day(star: Star, feed: str, folder: str, files_per_bat
     def handle(batch: DataFrame, batch_id: int) -> None:
         earliest = kpi.pick_per_group(batch, ["survey_id"], ["received_at"], latest=False)
         counted = _read_or_empty(spark, f"{folder}/ids", ids_schema).where(F.col("batch") != batch_id).select("survey_id")
-        fresh = earliest.join(counted, "survey_id", "left_anti")
+        fresh = not_seen(earliest, counted)
         ids_path = f"{folder}/ids/batch={batch_id}"
         fresh.select("survey_id", F.to_date("responded_at").alias("day"), F.col("channel_name").alias("channel"), "nps_score") \
             .write.mode("overwrite").parquet(ids_path)
