@@ -98,10 +98,22 @@ def conform_staging(staging: DataFrame, customers: DataFrame, channels: DataFram
     return _fact_shape(rows)
 
 
+def not_seen(batch: DataFrame, seen_ids: DataFrame) -> DataFrame:
+    """Rows of ``batch`` whose ``survey_id`` is not among ``seen_ids`` (NULL ids stay).
+
+    The ids already loaded grow with the table while a batch (a load window, a micro-batch)
+    stays small, so the loaded ids are first narrowed to those of the batch (a semi-join whose
+    small side is the batch's distinct ids, which the planner can broadcast: the loaded ids are
+    then scanned, never shuffled), and the batch is anti-joined with that short list.
+    """
+    batch_ids = batch.select("survey_id").where(F.col("survey_id").isNotNull()).distinct()
+    met = seen_ids.select("survey_id").join(batch_ids, "survey_id", "left_semi")
+    return batch.join(met, "survey_id", "left_anti")
+
+
 def new_surveys(conformed: DataFrame, loaded: DataFrame) -> DataFrame:
     """Conformed rows whose id is not NULL and not yet in ``loaded`` (insert-only)."""
-    return conformed.where(F.col("survey_id").isNotNull()).join(loaded.select("survey_id"), "survey_id", "left_anti") \
-        .select(*NPS_COLUMNS)
+    return not_seen(conformed.where(F.col("survey_id").isNotNull()), loaded).select(*NPS_COLUMNS)
 
 
 def staging_quarantine(staging: DataFrame, customers: DataFrame, channels: DataFrame, loaded: DataFrame, start, end) -> DataFrame:

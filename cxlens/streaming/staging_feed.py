@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from cxlens.functions import kpi
-from cxlens.operators.ingest import NPS_COLUMNS, PROCESS, channel_key
+from cxlens.operators.ingest import NPS_COLUMNS, PROCESS, channel_key, not_seen
 from cxlens.sources.tables import NPS, NPS_STAGING, Star
 
 def read_feed(spark: SparkSession, feed: str, files_per_batch: int | None = None) -> DataFrame:
@@ -71,19 +71,6 @@ def _fact_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def not_seen(batch: DataFrame, seen_ids: DataFrame) -> DataFrame:
-    """Rows of a micro-batch whose ``survey_id`` is not among ``seen_ids``.
-
-    The ids seen so far grow with the feed while a micro-batch stays small, so the seen ids are
-    first narrowed to those of the batch (a semi-join whose small side is the batch's distinct
-    ids, which the planner can broadcast: the seen ids are then scanned, never shuffled), and
-    the batch is anti-joined with that short list.
-    """
-    batch_ids = batch.select("survey_id").where(F.col("survey_id").isNotNull()).distinct()
-    met = seen_ids.select("survey_id").join(batch_ids, "survey_id", "left_semi")
-    return batch.join(met, "survey_id", "left_anti")
-
-
 LOG_SCHEMA = T.StructType([
     T.StructField("process", T.StringType()), T.StructField("run_at", T.TimestampNTZType()),
     T.StructField("rows_inserted", T.LongType()), T.StructField("batch_id", T.LongType()),
