@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cxlens.llm import bpe, exact_dedup, language_id, mixing, quality_rules, secret_scan, simhash, token_counts
+from cxlens.llm import (
+    bpe,
+    exact_dedup,
+    language_id,
+    lm_scoring,
+    mixing,
+    quality_rules,
+    secret_scan,
+    simhash,
+    token_counts,
+)
 from cxlens.session import run_folder
 
 
@@ -70,3 +80,9 @@ def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.coalesce(language_id.fold(F.col("doc_id"), 3) == 1, F.lit(False))
     found = language_id.identify(docs, language_id.fit(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of each document under a model learned from six sevenths of them."""
+    held_out = F.coalesce(language_id.fold(F.col("doc_id"), 7) == 2, F.lit(False))
+    return lm_scoring.score(documents(spark, sf_dir), held_out, lm_scoring.rank_text())
