@@ -72,6 +72,6 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
 
 def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """The documents that ``deduplicate`` keeps, with all their columns."""
-    gone = deduplicate(docs, index).where("not kept").select(F.col("doc_id").alias("gone_id"), "digest").distinct()
+    gone = deduplicate(docs, index).where("not kept").select(F.col("doc_id").alias("gone_id"), "digest")
     same = docs["doc_id"].cast("long").eqNullSafe(gone["gone_id"]) & (text_digest(docs["text"]) == gone["digest"])
     return docs.join(gone, same, "left_anti")

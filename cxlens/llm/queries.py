@@ -14,6 +14,7 @@ from cxlens.llm import (
     quality_rules,
     secret_scan,
     simhash,
+    substring_dedup,
     token_counts,
 )
 from cxlens.session import run_folder
@@ -86,3 +87,8 @@ def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log probability of each document under a model learned from six sevenths of them."""
     held_out = F.coalesce(language_id.fold(F.col("doc_id"), 7) == 2, F.lit(False))
     return lm_scoring.score(documents(spark, sf_dir), held_out, lm_scoring.rank_text())
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of 50 words or more that several documents share, exactly or nearly."""
+    return substring_dedup.repeated_passages(documents(spark, sf_dir))
