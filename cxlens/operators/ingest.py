@@ -26,6 +26,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,17 +54,18 @@ def in_window(ts: Column, start, end) -> Column:
     return ts.between(lo, hi)
 
 
-def dedup_surveys(nps: DataFrame, start, end) -> DataFrame:
+def dedup_surveys(nps: DataFrame, start, end, columns: list[str] = NPS_COLUMNS) -> DataFrame:
     """Keep the latest answer per (customer, day, channel) among rows sent inside the window.
 
     NULL keys group together. Rows sent outside the window, or with no send time, stay as
-    they are. Running it twice equals running it once.
+    they are. Running it twice equals running it once. Only ``columns`` are read and returned; they
+    must hold the keys, ``sent_at`` and ``survey_id``.
     """
     sent = F.col("sent_at")
     lo, hi = window_bounds(start, end)
-    kept = kpi.pick_per_group(nps.where(sent.between(lo, hi)).select(*NPS_COLUMNS), DEDUP_KEYS, ["sent_at", "survey_id"])
+    kept = kpi.pick_per_group(nps.where(sent.between(lo, hi)).select(*columns), DEDUP_KEYS, ["sent_at", "survey_id"])
     outside = sent.isNull() | (sent < lo) | (sent > hi)
-    return nps.where(outside).select(*NPS_COLUMNS).unionByName(kept)
+    return nps.where(outside).select(*columns).unionByName(kept)
 
 
 def channel_key(c: Column) -> Column:
@@ -88,7 +91,7 @@ def conform_staging(staging: DataFrame, customers: DataFrame, channels: DataFram
     and line breaks stay), the answer time becomes the send time. Repeated staged rows stay
     repeated and a NULL id passes through; ``new_surveys`` drops both kinds later.
     """
-    ch = F.broadcast(channels.select("channel_id", channel_key(F.col("channel")).alias("_ck")))
+    ch = channels.select("channel_id", channel_key(F.col("channel")).alias("_ck"))
     rows = (
         staging.where(in_window(F.col("responded_at"), start, end) & F.col("nps_score").between(0, 10))
         .join(customers.select("customer_id"), "customer_id", "left_semi")
@@ -125,7 +128,7 @@ def staging_quarantine(staging: DataFrame, customers: DataFrame, channels: DataF
     """
     inside = staging.where(in_window(F.col("responded_at"), start, end))
     known_customer = customers.select("customer_id", F.lit(True).alias("_known_customer")).dropDuplicates(["customer_id"])
-    ch = F.broadcast(channels.select(channel_key(F.col("channel")).alias("_ck"), F.lit(True).alias("_known_channel")).dropDuplicates(["_ck"]))
+    ch = channels.select(channel_key(F.col("channel")).alias("_ck"), F.lit(True).alias("_known_channel")).dropDuplicates(["_ck"])
     ids = loaded.select("survey_id", F.lit(True).alias("_loaded")).dropDuplicates(["survey_id"])
     marked = (
         inside.join(known_customer, "customer_id", "left")
@@ -149,19 +152,38 @@ class LoadValidationError(RuntimeError):
 
 
 def validate_append(rows: DataFrame, calendar: DataFrame) -> None:
-    """Fail if an id to append repeats or its day is missing from the calendar."""
+    """Fail if an id to append repeats or its day is missing from the calendar.
+
+    The error counts the values found per problem and names the smallest and the largest.
+    """
     repeated = rows.groupBy("survey_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     unknown_day = rows.join(calendar.select("date_id"), "date_id", "left_anti")
     found = (
         repeated.select(F.lit("repeated survey_id").alias("problem"), F.col("survey_id").cast("string").alias("value"))
         .unionByName(unknown_day.select(F.lit("date_id outside calendar").alias("problem"), F.col("date_id").cast("string").alias("value")))
-        .limit(20).collect()
+        .groupBy("problem").agg(F.count(F.lit(1)).alias("rows"), F.min("value").alias("first"), F.max("value").alias("last")).collect()
     )
     if found:
-        listed = ", ".join(f"{r.problem} {r.value}" for r in found)
+        listed = ", ".join(f"{r.rows} x {r.problem} (from {r.first} to {r.last})" for r in found)
         raise LoadValidationError(f"load rejected before writing: {listed}")
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table that may not have been written yet; any other trouble in reading it is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the running load has written."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 LOG_SCHEMA = T.StructType(list(LOAD_LOG.fields) + [T.StructField("table_version", T.IntegerType())])
 
 
@@ -201,10 +223,7 @@ class NpsTable:
         return f"{self.folder}/manifests/v={version:06d}"
 
     def log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return read_or_empty(self.spark, self.log_path, LOG_SCHEMA)
 
     def current_version(self) -> int:
         latest = self.log().agg(F.max("table_version").alias("v")).first()["v"]
@@ -242,7 +261,9 @@ class NpsTable:
         if None in written:
             from_source = from_source & ym.isNotNull()
         if months is not None:
-            wanted = F.coalesce(ym.isin([m for m in months if m is not None]), F.lit(False))
+            # Plain ranges of the stored key, which the Parquet scan can use.
+            day = F.col("date_id")
+            wanted = reduce(or_, (day.between(m * 100, m * 100 + 99) for m in months if m is not None), F.lit(False))
             if None in months:
                 wanted = wanted | ym.isNull()
             from_source = from_source & wanted
@@ -307,12 +328,16 @@ def load_nps(star: Star, target: NpsTable, start, end, run_at: datetime | None =
     spark = target.spark
     version = target.current_version()
     current = target.read(version)
-    deduped = dedup_surveys(current, start, end)
+    deduped = dedup_surveys(current, start, end, [*DEDUP_KEYS, "sent_at", "survey_id"])
     conformed = conform_staging(star.nps_staging, star.customers, star.channels, start, end)
     candidates_path = f"{target.folder}/candidates/v={version + 1:06d}"
     new_surveys(conformed, deduped).write.mode("overwrite").parquet(candidates_path)
     appended = spark.read.schema(NPS).parquet(candidates_path)
-    validate_append(appended, star.calendar)
+    try:
+        validate_append(appended, star.calendar)
+    except LoadValidationError:
+        remove_written(spark, candidates_path)
+        raise
     months = touched_months(current, appended, start, end)
     changed = dedup_surveys(target.read(version, months), start, end).unionByName(appended)
     if dedup_after:

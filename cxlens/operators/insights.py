@@ -319,7 +319,7 @@ def weekday_contact_profile(star: Star) -> DataFrame:
         .join(cal, "date_id").join(ch, "channel_id")
         .groupBy("weekday", "channel").agg(*kpi.fcr_parts())
     )
-    return g.join(F.broadcast(days), "weekday").select(
+    return g.join(days, "weekday").select(
         "weekday", "channel", "contacts", "days",
         (F.col("contacts").cast("double") / F.col("days")).alias("avg_daily_contacts"), _fcr().alias("fcr_pct"))
 

@@ -93,26 +93,32 @@ def measure_tickets(star: Star, by: list[str]) -> DataFrame:
 def measure_nps_mom(star: Star, by: list[str] | None = None, date_range: tuple | None = None) -> DataFrame:
     """NPS per (year, month, *by) minus the same group's NPS in the previous calendar month.
 
-    The earlier month is read from all dates, not only those in ``date_range``: a month shown
-    inside the range still compares with the month before it. A missing side gives NULL.
+    With ``date_range`` (two dates, inclusive) only those days count, and each month's part compares
+    with the same days one month earlier: 10-12 March with 10-12 February. Days that the later month
+    lacks belong to its last day, so a whole month compares with the whole month before. A missing
+    side gives NULL.
     """
     by = list(by or [])
     grain = ["year", "month", *by]
-    g = _measure(star, star.nps, grain, kpi.nps_parts(), NPS_PARTS).select(*grain, _nps_col().alias("nps"))
-    g = g.withColumn("_m", kpi.month_index(F.col("year"), F.col("month")))
-    prev = g.select(*[F.col(c).alias(f"_p_{c}") for c in by], (F.col("_m") + 1).alias("_pm"), F.col("nps").alias("nps_prev"))
+
+    def monthly(nps: DataFrame) -> DataFrame:
+        g = _measure(star, nps, grain, kpi.nps_parts(), NPS_PARTS).select(*grain, _nps_col().alias("nps"))
+        return g.withColumn("_m", kpi.month_index(F.col("year"), F.col("month")))
+
+    if date_range is None:
+        g = earlier = monthly(star.nps)
+    else:
+        lo, hi = (F.lit(kpi.parse_day(d)) for d in date_range)
+        day, days = F.col("date"), star.small("calendar")
+        g, earlier = (monthly(star.nps.join(days.where(shown.between(lo, hi)).select("date_id"), "date_id", "left_semi"))
+                      for shown in (day, F.add_months(day, 1)))
+    prev = earlier.select(*[F.col(c).alias(f"_p_{c}") for c in by], (F.col("_m") + 1).alias("_pm"), F.col("nps").alias("nps_prev"))
     cond = g["_m"] == prev["_pm"]
     for c in by:
         cond = cond & g[c].eqNullSafe(prev[f"_p_{c}"])
-    out = g.join(prev, cond, "left").select(
+    return g.join(prev, cond, "left").select(
         *[g[c] for c in grain], g["nps"], prev["nps_prev"], (g["nps"] - prev["nps_prev"]).alias("nps_mom"),
     )
-    if date_range is not None:
-        lo, hi = (kpi.parse_day(d) for d in date_range)
-        in_range = kpi.month_index(F.col("year"), F.col("month")).between(
-            lo.year * 12 + lo.month - 1, hi.year * 12 + hi.month - 1)
-        out = out.where(in_range)
-    return out
 
 
 def slice_star(star: Star, date_range: tuple | None = None, **dim_filters) -> Star:
@@ -194,12 +200,18 @@ def ticket_share_by_channel_type(star: Star) -> DataFrame:
 
 
 def contact_reasons(star: Star) -> DataFrame:
-    """Contacts and share per reason, largest first; ties share a rank."""
+    """Contacts and share per reason, largest first; ties share a rank.
+
+    Free text makes the reasons grow with the data, so only their distinct counts are ranked in one
+    task: n contacts have fewer than the square root of 2n of them.
+    """
     t = star.contacts.groupBy("reason").agg(F.count(F.lit(1)).alias("contacts"))
-    return t.select(
-        "reason", "contacts", _share(t, "contacts").alias("share"),
-        F.rank().over(Window.partitionBy().orderBy(F.desc("contacts"))).cast("int").alias("rank"),
-    ).transform(kpi.sorted_by("rank", "reason"))
+    larger = Window.orderBy(F.desc("contacts")).rowsBetween(Window.unboundedPreceding, -1)
+    places = t.groupBy("contacts").agg(F.count(F.lit(1)).alias("reasons")).select(
+        "contacts", (F.coalesce(F.sum("reasons").over(larger), F.lit(0)) + 1).cast("int").alias("rank"),
+        F.sum(F.col("contacts") * F.col("reasons")).over(Window.partitionBy()).alias("total"))
+    return t.join(places, "contacts").select(
+        "reason", "contacts", (F.col("contacts").cast("double") / F.col("total")).alias("share"), "rank").orderBy("rank", "reason")
 
 
 def channel_scorecard(star: Star) -> DataFrame:

@@ -24,7 +24,7 @@ def _case_features(csat: DataFrame, channels: DataFrame) -> DataFrame:
     ch = channels.select("channel_id", "channel")
     minutes = F.col("resolution_min")
     return (
-        csat.join(F.broadcast(ch), "channel_id", "left")
+        csat.join(ch, "channel_id", "left")
         .select(
             "csat_id", "date_id", "csat_score",
             F.coalesce(normalise_reason(F.col("reason")), F.lit("(none)")).alias("reason_key"),
@@ -43,7 +43,7 @@ def train_dissatisfaction_model(star: Star, cutoff_date_id: int) -> PipelineMode
         .where(F.col("csat_score").between(1, 5))
         .withColumn("label", (F.col("csat_score") <= 2).cast("double"))
     )
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in _CATEGORICAL]
+    stages = [StringIndexer(inputCols=_CATEGORICAL, outputCols=[f"{c}_ix" for c in _CATEGORICAL], handleInvalid="keep")]
     stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in _CATEGORICAL], outputCols=[f"{c}_oh" for c in _CATEGORICAL],
                                 handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in _CATEGORICAL] + ["log_minutes", "minutes_unknown"],
@@ -67,15 +67,21 @@ def contact_volume_forecast(star: Star, horizon_days: int | None = None) -> Data
     """Daily contacts per channel for the calendar month after the last day of history.
 
     Model per channel: a linear trend over the day index, fitted by grouped least-squares sums,
-    times a weekday factor (mean ratio of actual to trend on that weekday). Days of history
-    without contacts count as zero. The forecast dates are generated from each channel's fitted
+    times a weekday factor (mean ratio of actual to trend on that weekday). From a channel's first
+    contact on, days without contacts count as zero. The forecast dates are generated from each channel's fitted
     row, so no join pairs channels with dates.
     """
     cal = star.small("calendar").select("date_id", "date")
     ch = star.small("channels").select("channel_id", "channel")
+    counted = (
+        star.contacts.groupBy("date_id", "channel_id").agg(F.count(F.lit(1)).alias("n"))
+        .join(cal, "date_id").join(ch, "channel_id").groupBy("channel", "date").agg(F.sum("n").alias("y"))
+    )
+    spans = counted.groupBy("channel").agg(F.min("date").alias("first"), F.max("date").alias("last")).withColumn(
+        "last", F.max("last").over(Window.partitionBy()))
     daily = (
-        star.contacts.select("date_id", "channel_id").join(cal, "date_id").join(ch, "channel_id")
-        .groupBy("channel", "date").agg(F.count(F.lit(1)).alias("y"))
+        spans.select("channel", F.explode(F.sequence("first", "last")).alias("date"))
+        .join(counted, ["channel", "date"], "left").fillna(0, ["y"])
         .withColumn("t", F.unix_date("date").cast("double"))
     )
     fit = daily.groupBy("channel").agg(

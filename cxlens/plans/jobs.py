@@ -289,11 +289,12 @@ def nps_monthly_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_month_layout(spark: SparkSession, root: str) -> DataFrame:
-    """Contacts stored by month and read back, with ``year_month``."""
+    """All three facts stored by month; returns the contacts read back, with ``year_month``."""
     star = load_star(spark, root)
-    path = f"{run_folder(spark, 'layout')}/contacts"
-    layout.write_fact_layout(star.contacts, "contacts", path)
-    return layout.read_fact_layout(spark, path, "contacts")
+    folder = run_folder(spark, "layout")
+    for table in layout.SORT_KEYS:
+        layout.write_fact_layout(getattr(star, table), table, f"{folder}/{table}")
+    return layout.read_fact_layout(spark, f"{folder}/contacts", "contacts")
 
 
 # Contacts.

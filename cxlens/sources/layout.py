@@ -24,6 +24,10 @@ SORT_KEYS = {
 }
 
 
+# Row ids that end the range key: rows of one day and channel can then be split over tasks.
+ROW_IDS = {"nps": "survey_id", "csat": "csat_id", "contacts": "interaction_id"}
+
+
 def year_month(date_id: Column) -> Column:
     """yyyyMM of a yyyyMMdd key."""
     return F.call_function("div", date_id, F.lit(100)).cast("int")
@@ -36,10 +40,10 @@ def with_year_month(df: DataFrame) -> DataFrame:
 def write_fact_layout(df: DataFrame, table: str, path: str, mode: str = "overwrite") -> None:
     """Write a fact split by month of ``date_id``; content unchanged (NULL keys kept).
 
-    Rows are range-partitioned on (year_month, sort keys) so a large month spreads over many
-    tasks instead of landing in one, then sorted inside each task.
+    Rows are range-partitioned on (year_month, sort keys, row id) so a large month, day or
+    channel spreads over many tasks instead of landing in one, then sorted inside each task.
     """
-    keys = SORT_KEYS.get(table, ["date_id"])
+    keys = [*SORT_KEYS[table], ROW_IDS[table]]
     laid = with_year_month(df).repartitionByRange("year_month", *keys).sortWithinPartitions("year_month", *keys)
     laid.write.mode(mode).partitionBy("year_month").parquet(path)
 

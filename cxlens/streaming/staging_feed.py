@@ -24,10 +24,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
+from pyspark.errors import StreamingQueryException
 
 from cxlens.functions import kpi
-from cxlens.operators.ingest import NPS_COLUMNS, PROCESS, channel_key, not_seen
+from cxlens.operators.ingest import NPS_COLUMNS, PROCESS, channel_key, not_seen, read_or_empty
 from cxlens.sources.tables import NPS, NPS_STAGING, Star
 
 def read_feed(spark: SparkSession, feed: str, files_per_batch: int | None = None) -> DataFrame:
@@ -41,8 +41,8 @@ def read_feed(spark: SparkSession, feed: str, files_per_batch: int | None = None
 def _lookups(staged: DataFrame, star: Star) -> DataFrame:
     """Staged rows with flags for a known customer, a known channel and a calendar day."""
     cust = star.customers.select("customer_id", F.lit(True).alias("_known_customer")).dropDuplicates(["customer_id"])
-    ch = F.broadcast(star.channels.select(channel_key(F.col("channel")).alias("_ck"), "channel_id").dropDuplicates(["_ck"]))
-    days = F.broadcast(star.calendar.select(F.col("date_id").alias("_day"), F.lit(True).alias("_known_day")))
+    ch = star.channels.select(channel_key(F.col("channel")).alias("_ck"), "channel_id").dropDuplicates(["_ck"])
+    days = star.calendar.select(F.col("date_id").alias("_day"), F.lit(True).alias("_known_day"))
     return (
         staged.join(cust, "customer_id", "left")
         .withColumn("_ck", channel_key(F.col("channel")))
@@ -77,13 +77,6 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 @dataclass
 class StreamLoad:
     """Continuous load of the staging feed into an NPS table folder.
@@ -103,7 +96,7 @@ class StreamLoad:
 
     def _appended(self) -> DataFrame:
         schema = T.StructType(list(NPS.fields) + [T.StructField("batch", T.LongType())])
-        return _read_or_empty(self.spark, f"{self.folder}/appended", schema)
+        return read_or_empty(self.spark, f"{self.folder}/appended", schema)
 
     def table(self) -> DataFrame:
         """The NPS fact as it stands: stored rows plus every committed micro-batch."""
@@ -111,12 +104,12 @@ class StreamLoad:
 
     def log(self) -> DataFrame:
         schema = T.StructType(list(LOG_SCHEMA.fields) + [T.StructField("batch", T.LongType())])
-        return _read_or_empty(self.spark, f"{self.folder}/load_log", schema).select(*LOG_SCHEMA.fieldNames())
+        return read_or_empty(self.spark, f"{self.folder}/load_log", schema).select(*LOG_SCHEMA.fieldNames())
 
     def quarantine(self) -> DataFrame:
         schema = T.StructType(list(NPS_STAGING.fields) + [T.StructField("reject_reason", T.StringType()),
                                                           T.StructField("batch", T.LongType())])
-        return _read_or_empty(self.spark, f"{self.folder}/quarantine", schema).drop("batch")
+        return read_or_empty(self.spark, f"{self.folder}/quarantine", schema).drop("batch")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         looked = _lookups(batch, self.star).withColumn("reject_reason", feed_reject_reason())
@@ -159,8 +152,8 @@ class StreamLoad:
         )
         try:
             query.awaitTermination()
-        except Exception:
-            if max_batches is None:
+        except StreamingQueryException as error:
+            if max_batches is None or _StopRequested.__name__ not in str(error):
                 raise
         finally:
             query.stop()
@@ -195,7 +188,7 @@ def running_nps_by_channel_day(star: Star, feed: str, folder: str, files_per_bat
     ``folder/ids``), then appends its partial counts per (answer day, channel).
     """
     spark = star.nps.sparkSession
-    ch = F.broadcast(star.channels.select(channel_key(F.col("channel")).alias("_ck"), F.col("channel").alias("channel_name")))
+    ch = star.channels.select(channel_key(F.col("channel")).alias("_ck"), F.col("channel").alias("channel_name"))
     valid = (
         read_feed(spark, feed, files_per_batch)
         .where(F.col("survey_id").isNotNull() & F.col("responded_at").isNotNull() & F.col("channel").isNotNull()
@@ -207,7 +200,7 @@ def running_nps_by_channel_day(star: Star, feed: str, folder: str, files_per_bat
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         earliest = kpi.pick_per_group(batch, ["survey_id"], ["received_at"], latest=False)
-        counted = _read_or_empty(spark, f"{folder}/ids", ids_schema).where(F.col("batch") != batch_id).select("survey_id")
+        counted = read_or_empty(spark, f"{folder}/ids", ids_schema).where(F.col("batch") != batch_id).select("survey_id")
         fresh = not_seen(earliest, counted)
         ids_path = f"{folder}/ids/batch={batch_id}"
         fresh.select("survey_id", F.to_date("responded_at").alias("day"), F.col("channel_name").alias("channel"), "nps_score") \

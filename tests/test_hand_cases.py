@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from cxlens.functions import kpi
-from cxlens.operators import contacts, ingest, insights, measures, reports
+from cxlens.operators import contacts, ingest, insights, measures, models, reports
+from cxlens.sources import layout
 from star_builder import contact_row, csat_row, customer_row, make_star, nps_row
 
 CLOCK = "2025-06-30 12:00:00"
@@ -338,3 +339,47 @@ def test_pick_per_group_matches_brute_force(spark, latest):
     pick = max if latest else min
     expected = [pick(g, key=rank) for g in groups.values()]
     assert sorted(got, key=rank) == sorted(expected, key=rank)
+
+
+def test_month_over_month_respects_the_dates_picked(spark):
+    days = [(date(2025, 2, 10), 10), (date(2025, 2, 20), 0), (date(2025, 3, 10), 10), (date(2025, 3, 12), 0), (date(2025, 3, 31), 10)]
+    star = make_star(spark, nps=[nps_row(i, 1, d, s) for i, (d, s) in enumerate(days)])
+    part, = measures.measure_nps_mom(star, [], ("2025-03-10", "2025-03-12")).collect()
+    assert (part.month, part.nps, part.nps_prev, part.nps_mom) == (3, 0.0, 100.0, -100.0)
+    whole, = measures.measure_nps_mom(star, [], ("2025-03-01", "2025-03-31")).collect()
+    assert (round(whole.nps, 2), whole.nps_prev) == (33.33, 0.0)
+
+
+def test_forecast_is_zero_on_closed_weekdays_and_starts_at_first_contact(spark):
+    days = [date(2025, 5, 1) + timedelta(days=k) for k in range(61)]
+    rows = [contact_row(k, 1, d, channel_id=4) for k, d in enumerate(days) if d.weekday() != 6]
+    rows += [contact_row(100 + k, 1, d, channel_id=1) for k, d in enumerate(days) if d >= date(2025, 6, 17)]
+    forecast = models.contact_volume_forecast(make_star(spark, contacts=rows)).collect()
+    branch = {r.date.weekday(): r.forecast_contacts for r in forecast if r.channel == "Branch"}
+    assert branch[6] == 0 and branch[0] > 0.8
+    assert all(abs(r.forecast_contacts - 1) < 0.01 for r in forecast if r.channel == "App")
+
+
+def test_contact_reasons_rank_ties_alike(spark):
+    reasons = ["a", "a", "b", "b", "c", None, None, None]
+    star = make_star(spark, contacts=[contact_row(k, 1, D, reason=r) for k, r in enumerate(reasons)])
+    got = [(r.reason, r.contacts, r.share, r["rank"]) for r in measures.contact_reasons(star).collect()]
+    assert got == [(None, 3, 0.375, 1), ("a", 2, 0.25, 2), ("b", 2, 0.25, 2), ("c", 1, 0.125, 4)]
+
+
+def test_one_busy_day_and_channel_is_laid_out_by_several_tasks(spark, tmp_path):
+    star = make_star(spark, contacts=[contact_row(k, 1, D) for k in range(4000)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        layout.write_fact_layout(star.contacts.repartition(8), "contacts", f"{tmp_path}/contacts")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(list((tmp_path / "contacts" / "year_month=202503").glob("*.parquet"))) > 1
+
+
+def test_unreadable_load_log_raises(spark, tmp_path):
+    (tmp_path / "load_log").mkdir()
+    (tmp_path / "load_log" / "part-0.parquet").write_text("not a table")
+    table = ingest.NpsTable(spark, str(tmp_path), make_star(spark).nps)
+    with pytest.raises(Exception, match="(?i)parquet"):
+        table.current_version()
