@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from cxlens.functions import kpi
+from cxlens.operators.quality import assert_clean
 from cxlens.sources import layout
 from cxlens.sources.tables import LOAD_LOG, NPS, Star
 
@@ -315,7 +316,7 @@ def touched_months(current: DataFrame, appended: DataFrame, start, end) -> list:
 
 
 def load_nps(star: Star, target: NpsTable, start, end, run_at: datetime | None = None, dedup_after: bool = False,
-             process: str = PROCESS, before_commit=None) -> LoadResult:
+             process: str = PROCESS, before_commit=None, integrity: DataFrame | None = None) -> LoadResult:
     """One window load of the staging feed into the NPS table folder; returns the new table.
 
     Only the months the window can change are rewritten (``touched_months``); the other months
@@ -324,7 +325,10 @@ def load_nps(star: Star, target: NpsTable, start, end, run_at: datetime | None =
 
     ``before_commit`` (optional callable) runs after the table write and before the log row;
     a failure there, or anywhere before, leaves the committed table and the log unchanged.
+    ``integrity`` (optional) is the star's integrity report; the load starts only if it is clean.
     """
+    if integrity is not None:
+        assert_clean(integrity)
     spark = target.spark
     version = target.current_version()
     current = target.read(version)

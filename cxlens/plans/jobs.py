@@ -260,18 +260,20 @@ def staging_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _target(spark: SparkSession, root: str, job: str):
+def _target(spark: SparkSession, root: str, job: str, folder: str | None = None):
     star = load_star(spark, root)
-    return star, ingest.NpsTable(spark, run_folder(spark, job), star.nps)
+    return star, ingest.NpsTable(spark, folder or run_folder(spark, job), star.nps)
 
 
-def nps_incremental_load(spark: SparkSession, root: str) -> DataFrame:
-    star, target = _target(spark, root, "nps_load")
+def nps_incremental_load(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The NPS fact after the window's load. ``folder`` names a lasting table and log to go on with."""
+    star, target = _target(spark, root, "nps_load", folder)
     return ingest.load_nps(star, target, LOAD_START, LOAD_END).table
 
 
-def load_audit_log(spark: SparkSession, root: str) -> DataFrame:
-    star, target = _target(spark, root, "nps_load")
+def load_audit_log(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The log row of the window's load, appended to the log in ``folder`` if one is named."""
+    star, target = _target(spark, root, "nps_load", folder)
     return ingest.load_nps(star, target, LOAD_START, LOAD_END).log_row
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from cxlens.functions import kpi
-from cxlens.operators import contacts, ingest, insights, measures, models, reports
+from cxlens.operators import contacts, ingest, insights, measures, models, quality, reports
 from cxlens.sources import layout
 from star_builder import contact_row, csat_row, customer_row, make_star, nps_row
 
@@ -144,6 +145,36 @@ def test_dashboard_detail_fan_out(spark):
     assert len(empty) == 30 and all(r.csat_score is None and r.channel is None for r in empty)
 
 
+def test_detail_of_a_heavy_customer_day_is_the_same_in_slices(spark):
+    d2 = date(2025, 3, 11)
+    star = make_star(
+        spark, customers=[customer_row(1), customer_row(2)],
+        nps=[nps_row(1, 1, D, 9), nps_row(2, 1, D, 3), nps_row(3, 2, D, 8), nps_row(4, 2, d2, 7), nps_row(5, None, d2, 7)],
+        csat=[*(csat_row(k, 1, D, 1 + k % 5) for k in range(7)), csat_row(None, 2, D, 2)],
+        contacts=[*(contact_row(k, 1, D, seconds=k) for k in range(40)), contact_row(None, 2, d2)],
+    )
+    whole, sliced = (Counter(reports.dashboard_detail(star, n).where("nps_score is not null").collect()) for n in (1000, 3))
+    assert whole == sliced and whole.total() == 2 * 7 * 40 + 3
+
+
+def test_integrity_report_counts_and_stops_a_load(spark, tmp_path):
+    star = make_star(
+        spark, customers=[customer_row(1), customer_row(2), customer_row(2)],
+        nps=[nps_row(1, 1, D, 11), nps_row(1, 7, D, 5), nps_row(None, 7, D, 5, channel_id=9), nps_row(3, None, D, None)],
+        contacts=[contact_row(1, 8, date(2030, 1, 1))],
+    )
+    report = quality.star_integrity_report(star)
+    found = {(r.table_name, r.check_name): r.violations for r in report.collect()}
+    assert {k: v for k, v in found.items() if v} == {
+        ("bank_customers", "primary_key"): 2, ("nps_responses", "primary_key"): 3, ("nps_responses", "customer_id"): 2,
+        ("nps_responses", "channel_id"): 1, ("nps_responses", "score_range"): 1, ("contacts", "customer_id"): 1,
+        ("contacts", "date_id"): 1}
+    target = ingest.NpsTable(spark, f"{tmp_path}/t", star.nps)
+    with pytest.raises(quality.StarIntegrityError, match="bank_customers.primary_key=2"):
+        ingest.load_nps(star, target, "2025-03-01", "2025-03-31", integrity=report)
+    assert target.current_version() == 0
+
+
 def test_alert_status_thresholds(spark):
     pairs = [(29.9, 90.0), (60.0, 64.9), (30.0, 65.0), (50.0, 74.9), (50.0, 75.0), (60.0, None)]
     df = spark.createDataFrame(pairs, "nps double, csat double")
