@@ -13,8 +13,6 @@ contact. Measures over several facts union their parts and aggregate once.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -225,6 +223,44 @@ def sliced_kpi_cards(star: Star, date_range: tuple, **dim_filters) -> DataFrame:
     return kpi_cards(slice_star(star, date_range=date_range, **dim_filters))
 
 
+def kpi_slicer_aggregate(star: Star) -> DataFrame:
+    """Additive KPI parts of all three facts per day, channel, segment and region.
+
+    Sums over any choice of rows give the same NPS, CSAT, FCR and contacts as the facts themselves.
+    A missing or unknown reference is a group of its own (NULL).
+    """
+    by = ["date_id", "channel_id", "segment", "region"]
+    names = {"answers": "surveys", "promoters": "promoters", "detractors": "detractors", "csat_n": "csat_answers",
+             "csat_sum": "csat_score_sum", "contacts": "contacts", "resolved": "resolved_first"}
+    return _kpi_row(star, by).select(*by, *[F.coalesce(part, F.lit(0)).alias(name) for part, name in names.items()])
+
+
+def period_kpi_comparison(star: Star, date_range: tuple) -> DataFrame:
+    """KPIs of the days between two dates (inclusive) and their change from the same dates one month earlier.
+
+    One row per channel and one for ``All channels``, which includes facts without a known channel. A KPI
+    over no rows is NULL, and so is a change with such a side; contacts are 0 then.
+    """
+    picked = [kpi.parse_day(d) for d in date_range]
+    periods = {"": picked, "earlier_": [kpi.add_months(d, -1) for d in picked]}
+    within = {prefix: F.col("date_id").between(*map(kpi.date_key, days)) for prefix, days in periods.items()}
+    facts = {name: getattr(star, name).where(within[""] | within["earlier_"]) for name in ("nps", "csat", "contacts")}
+    daily = _kpi_row(star.replace(**facts), ["channel_id", "date_id"])
+    parts = [F.sum(F.when(inside, F.col(c))).alias(prefix + c)
+             for prefix, inside in within.items() for c in NPS_PARTS + CSAT_PARTS + FCR_PARTS]
+    each = star.small("channels").select("channel_id", "channel").join(daily.groupBy("channel_id").agg(*parts), "channel_id", "left")
+    rows = each.drop("channel_id").unionByName(daily.agg(*parts).withColumn("channel", F.lit("All channels")))
+
+    def values(prefix: str) -> dict[str, Column]:
+        c = lambda name: F.col(prefix + name)
+        return {"nps": kpi.nps_value(c("promoters"), c("detractors"), c("answers")), "csat_pct": kpi.csat_value(c("csat_sum"), c("csat_n")),
+                "fcr_pct": kpi.pct(c("resolved"), c("contacts")), "contacts": F.coalesce(c("contacts"), F.lit(0))}
+
+    earlier = values("earlier_")
+    return rows.select("channel", *[
+        column for name, value in values("").items() for column in (value.alias(name), (value - earlier[name]).alias(f"{name}_change"))])
+
+
 def dashboard_datasets(star: Star) -> dict[str, DataFrame]:
     """The five visual datasets of the dashboard."""
     return {

@@ -94,3 +94,37 @@ SELECT (SELECT {_NPS} FROM nps_responses WHERE customer_id IN (SELECT customer_i
        (SELECT {_FCR} FROM contacts WHERE customer_id IN (SELECT customer_id FROM cust) AND date_id IN (SELECT date_id FROM days)) AS fcr_pct,
        (SELECT count(*) FROM contacts WHERE customer_id IN (SELECT customer_id FROM cust) AND date_id IN (SELECT date_id FROM days)) AS tickets
 """
+
+KPI_SLICER_AGGREGATE_SQL = """
+WITH facts AS (
+  SELECT date_id, channel_id, customer_id, 1 AS surveys, CAST(coalesce(nps_score >= 9, false) AS INTEGER) AS promoters,
+         CAST(coalesce(nps_score < 7, true) AS INTEGER) AS detractors, 0 AS csat_answers, 0 AS csat_score_sum, 0 AS contacts,
+         0 AS resolved_first
+  FROM nps_responses
+  UNION ALL
+  SELECT date_id, channel_id, customer_id, 0, 0, 0, CAST(csat_score IS NOT NULL AS INTEGER), coalesce(csat_score, 0), 0, 0 FROM csat_responses
+  UNION ALL
+  SELECT date_id, channel_id, customer_id, 0, 0, 0, 0, 0, 1, CAST(coalesce(resolved_first, false) AS INTEGER) FROM contacts)
+SELECT f.date_id, f.channel_id, b.segment, b.region, sum(surveys) AS surveys, sum(promoters) AS promoters, sum(detractors) AS detractors,
+       sum(csat_answers) AS csat_answers, sum(csat_score_sum) AS csat_score_sum, sum(contacts) AS contacts, sum(resolved_first) AS resolved_first
+FROM facts f LEFT JOIN bank_customers b ON f.customer_id = b.customer_id GROUP BY 1, 2, 3, 4
+"""
+
+PERIOD_KPI_COMPARISON_SQL = f"""
+WITH periods(later, first_day, last_day) AS (VALUES (true, 20250520, 20250610), (false, 20250420, 20250510)),
+shown AS (SELECT channel_id, channel FROM channels UNION ALL SELECT NULL, 'All channels'),
+kpis AS (
+  SELECT channel, later,
+         (SELECT {_NPS} FROM nps_responses x
+          WHERE date_id BETWEEN first_day AND last_day AND (shown.channel_id IS NULL OR x.channel_id = shown.channel_id)) AS nps,
+         (SELECT {_CSAT} FROM csat_responses x
+          WHERE date_id BETWEEN first_day AND last_day AND (shown.channel_id IS NULL OR x.channel_id = shown.channel_id)) AS csat_pct,
+         (SELECT {_FCR} FROM contacts x
+          WHERE date_id BETWEEN first_day AND last_day AND (shown.channel_id IS NULL OR x.channel_id = shown.channel_id)) AS fcr_pct,
+         (SELECT count(*) FROM contacts x
+          WHERE date_id BETWEEN first_day AND last_day AND (shown.channel_id IS NULL OR x.channel_id = shown.channel_id)) AS contacts
+  FROM shown, periods)
+SELECT a.channel, a.nps, a.nps - b.nps AS nps_change, a.csat_pct, a.csat_pct - b.csat_pct AS csat_pct_change,
+       a.fcr_pct, a.fcr_pct - b.fcr_pct AS fcr_pct_change, a.contacts, a.contacts - b.contacts AS contacts_change
+FROM kpis a JOIN kpis b ON a.channel = b.channel WHERE a.later AND NOT b.later
+"""

@@ -66,3 +66,20 @@ SELECT CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date_id, d AS date, year(d) AS y
        quarter(d) AS quarter, weekofyear(d) AS iso_week, dayname(d) AS weekday
 FROM days
 """
+
+
+def _outcome(table: str, key: str, bad_score: str, long_text: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, {key} AS row_id, CAST(date_id // 100 AS INTEGER) AS year_month,
+       CASE WHEN customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM bank_customers) THEN 'unknown_customer'
+            WHEN channel_id IS NOT NULL AND channel_id NOT IN (SELECT channel_id FROM channels) THEN 'unknown_channel'
+            WHEN date_id IS NOT NULL AND date_id NOT IN (SELECT date_id FROM calendar_days) THEN 'unknown_date'
+            WHEN {bad_score} THEN 'bad_score' WHEN {long_text} THEN 'long_text' END AS reject_reason
+FROM (SELECT DISTINCT * FROM {table})"""
+
+
+STAR_CLEAN_LOAD_SQL = " UNION ALL ".join([
+    _outcome("nps_responses", "survey_id", "nps_score NOT BETWEEN 0 AND 10", "length(comment) > 500 OR length(product) > 50"),
+    _outcome("csat_responses", "csat_id", "csat_score NOT BETWEEN 1 AND 5", "length(reason) > 60"),
+    _outcome("contacts", "interaction_id", "false", "length(reason) > 80"),
+])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cxlens.operators import approx, contacts, ingest, insights, measures, models, quality, reports
+from cxlens.operators import approx, clean_load, comments, contacts, ingest, insights, journeys, measures, models, quality, reports
 from cxlens.plans import publish
 from cxlens.streaming import staging_feed
 from cxlens.session import run_folder
@@ -123,6 +123,18 @@ def sliced_kpi_cards(spark: SparkSession, root: str) -> DataFrame:
     return measures.sliced_kpi_cards(load_star(spark, root), ("2025-04-01", "2025-06-30"), segment="Premium")
 
 
+def kpi_slicer_aggregate(spark: SparkSession, root: str) -> DataFrame:
+    """The additive KPI table behind the dashboard's slicers, written for the report tool."""
+    path = f"{run_folder(spark, 'slicer')}/kpi_slicer_aggregate"
+    measures.kpi_slicer_aggregate(load_star(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def period_kpi_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """KPIs from 20 May to 10 June 2025 against the same dates one month earlier."""
+    return measures.period_kpi_comparison(load_star(spark, root), ("2025-05-20", "2025-06-10"))
+
+
 # Analyses.
 
 def nps_vs_target(spark: SparkSession, root: str) -> DataFrame:
@@ -201,6 +213,10 @@ def daily_channel_kpis(spark: SparkSession, root: str) -> DataFrame:
     return insights.daily_channel_kpis(load_star(spark, root))
 
 
+def comment_term_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return comments.comment_term_drivers(load_star(spark, root).nps)
+
+
 def fact_calendar(spark: SparkSession, root: str) -> DataFrame:
     """The calendar dimension rebuilt over the span of days the facts refer to."""
     return _fact_calendar(load_star(spark, root))
@@ -290,6 +306,11 @@ def nps_monthly_backfill(spark: SparkSession, root: str) -> DataFrame:
     return ingest.backfill_nps(star, target, windows).table
 
 
+def star_clean_load(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Where each row of the exported facts went. ``folder`` names lasting tables and a log to go on with."""
+    return clean_load.load_clean_star(load_star(spark, root), folder or run_folder(spark, "star_clean_load"))
+
+
 def fact_month_layout(spark: SparkSession, root: str) -> DataFrame:
     """All three facts stored by month; returns the contacts read back, with ``year_month``."""
     star = load_star(spark, root)
@@ -324,6 +345,18 @@ def channel_switching(spark: SparkSession, root: str) -> DataFrame:
     return contacts.channel_switching(load_star(spark, root))
 
 
+def agent_csat_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.agent_csat_attribution(load_star(spark, root))
+
+
+def issue_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.issue_episodes(load_star(spark, root))
+
+
+def survey_contact_history(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.survey_contact_history(load_star(spark, root))
+
+
 def customer_kpi_profile(spark: SparkSession, root: str) -> DataFrame:
     return contacts.customer_kpi_profile(load_star(spark, root))
 

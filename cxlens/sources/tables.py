@@ -182,38 +182,39 @@ def load_star(spark: SparkSession, root: str) -> Star:
     return Star(spark, root)
 
 
-def read_table_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_table_csv(spark: SparkSession, path: str, table: str, columns: dict[str, str] | None = None) -> DataFrame:
     """Typed import of a star table from header CSV files, as a dashboard import does.
 
-    Files are UTF-8 with a header row; line ends may be CRLF. Flags are written as 1 and 0, so
-    boolean columns are read as integers and cast: a CSV ``1`` read straight as a boolean would
-    turn into NULL. An empty field is NULL. A column missing from the files takes its declared
-    default (``active`` true, ``escalated`` false) while an empty field stays NULL. A line that
-    does not parse fails the read (FAILFAST), never a silent NULL row.
+    Files are UTF-8 with a header row; line ends may be CRLF. Columns are found by their name in the
+    header, which ``columns`` can map to the star's names; others are ignored. Flags are written as 1 and
+    0, so boolean columns are read as integers and cast: a CSV ``1`` read straight as a boolean would
+    turn into NULL. An empty field is NULL and ``""`` an empty text. A column with a declared default
+    (``active`` true, ``escalated`` false) may be missing, and so may ``category``, which is NULL then; any
+    other missing column is an error. A line that does not parse fails the read (FAILFAST), never a
+    silent NULL row.
     """
     _, schema = TABLES[table]
     header = spark.read.option("header", True).csv(path).columns
-    present = [f for f in schema.fields if f.name in header]
-    read_schema = T.StructType([
-        T.StructField(f.name, T.IntegerType() if isinstance(f.dataType, T.BooleanType) else f.dataType)
-        for f in present
-    ])
+    named = {name: (columns or {}).get(name, name) for name in header}
+    missing = set(schema.fieldNames()) - set(named.values()) - set(COLUMN_DEFAULTS.get(table, {})) - {"category"}
+    if missing:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)} of {table}")
+    types = {f.name: T.IntegerType() if isinstance(f.dataType, T.BooleanType) else f.dataType for f in schema.fields}
     raw = (
-        spark.read.schema(read_schema)
+        spark.read.schema(T.StructType([T.StructField(name, types.get(ours, T.StringType())) for name, ours in named.items()]))
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
         .option("multiLine", True)
+        # What stands for an empty field while parsing; by default it can't be told from "".
+        .option("nullValue", "\0")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .csv(path)
     )
-    typed = raw.select([
-        F.col(f.name).cast("boolean").alias(f.name) if isinstance(f.dataType, T.BooleanType) else F.col(f.name)
-        for f in present
-    ])
+    typed = raw.select([F.col(name).cast(schema[ours].dataType).alias(ours) for name, ours in named.items() if ours in types])
     return apply_defaults(typed, table).select(schema.fieldNames())
 
 
