@@ -3,14 +3,13 @@
 * Distinct respondents use HyperLogLog++ sketches (``approx_count_distinct``), merged map-side.
 * Handling-time quantiles use Greenwald-Khanna summaries (``percentile_approx``); with
   accuracy A the rank error is at most n / A.
-* Top reasons per month: counts are merged per (month, reason) with partial aggregation, so
-  each task holds at most one counter per distinct key it has seen, and only the ranked top k
-  leaves the final stage.
+* Top reasons per month use frequent-item sketches (``approx_top_k``), merged map-side. A sketch
+  tracks a fixed number of reasons, however many free texts there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cxlens.operators.contacts import normalise_reason
@@ -21,6 +20,8 @@ from cxlens.sources.tables import Star
 DISTINCT_RSD = 0.005
 # Quantile summary accuracy: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
+# Reasons a month's sketch tracks: counts are off by far less than 1% of the month's contacts.
+TRACKED_REASONS = 10_000
 
 
 def approx_distinct_respondents_monthly(star: Star, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -51,13 +52,13 @@ def approx_handle_time_quantiles(star: Star, accuracy: int = QUANTILE_ACCURACY)
 
 
 def approx_top_reasons_monthly(star: Star, k: int = 10) -> DataFrame:
-    """The ``k`` most frequent normalised contact reasons per month, with their counts."""
+    """The ``k`` most frequent normalised contact reasons per month, with their estimated counts."""
     cal = star.small("calendar").select("date_id", "year", "month")
-    counts = (
+    top = F.call_function("approx_top_k", F.col("reason"), F.lit(k), F.lit(TRACKED_REASONS))
+    return (
         star.contacts.select("date_id", normalise_reason(F.col("reason")).alias("reason"))
         .where(F.col("reason").isNotNull())
         .join(cal, "date_id")
-        .groupBy("year", "month", "reason").agg(F.count(F.lit(1)).alias("contacts"))
+        .groupBy("year", "month").agg(top.alias("top"))
+        .select("year", "month", F.inline("top").alias("reason", "contacts"))
     )
-    w = Window.partitionBy("year", "month").orderBy(F.desc("contacts"), "reason")
-    return counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")

@@ -60,9 +60,9 @@ def repeat_contact_rate(star: Star, days: int = 7) -> DataFrame:
 
     Distinct contacts of known calendar days and channels count. A contact on day d is repeated
     when the customer has another contact dated d to d + ``days`` (same day included). Contacts
-    are first counted per (customer, day): with n_d contacts on day d, a contact of day d is
+    are first counted per (customer, day, channel): with n_d contacts on day d, a contact of day d is
     repeated iff n_d + n_(d+1) + ... + n_(d+days) >= 2. That sum is a range window over the
-    customer's daily counts, so the window holds one row per active day, not one per contact.
+    customer's counts, so the window holds one row per active day and channel, not one per contact.
     """
     cal = star.small("calendar").select("date_id", "date", "year", "month")
     ch = star.small("channels").select("channel_id", "channel")
@@ -72,11 +72,9 @@ def repeat_contact_rate(star: Star, days: int = 7) -> DataFrame:
         .join(cal, "date_id").join(ch, "channel_id")
     )
     per_day_channel = base.groupBy("customer_id", "date", "year", "month", "channel").agg(F.count(F.lit(1)).alias("n"))
-    per_day = per_day_channel.groupBy("customer_id", "date").agg(F.sum("n").alias("day_n"))
     w = Window.partitionBy("customer_id").orderBy(F.unix_date("date")).rangeBetween(0, days)
-    flagged = per_day.withColumn("repeated", F.sum("day_n").over(w) >= 2).select("customer_id", "date", "repeated")
     g = (
-        per_day_channel.join(flagged, ["customer_id", "date"])
+        per_day_channel.withColumn("repeated", F.sum("n").over(w) >= 2)
         .groupBy("year", "month", "channel")
         .agg(F.sum("n").alias("contacts"), F.sum(F.when(F.col("repeated"), F.col("n")).otherwise(0)).alias("repeated"))
     )

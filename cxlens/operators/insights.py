@@ -7,6 +7,8 @@ it meets a dimension or another fact.
 
 from __future__ import annotations
 
+from datetime import date, datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +42,9 @@ def nps_vs_target(star: Star, as_of, months: int = 6, target: float = 55.0) -> D
     spark = star.nps.sparkSession
     span = spark.range(end - months + 1, end + 1).select(
         (F.col("id") / 12).cast("int").alias("year"), (F.col("id") % 12 + 1).cast("int").alias("month"))
-    g = star.nps.select("date_id", "nps_score").join(cal, "date_id").groupBy("year", "month").agg(*kpi.nps_parts())
+    first, last = (n // 12 * 100 + n % 12 + 1 for n in (end - months + 1, end))
+    recent = star.nps.where(F.col("date_id").between(first * 100 + 1, last * 100 + 31))
+    g = recent.select("date_id", "nps_score").join(cal, "date_id").groupBy("year", "month").agg(*kpi.nps_parts())
     out = span.join(g, ["year", "month"], "left").select("year", "month", _nps().alias("nps"))
     return out.select(
         "year", "month", "nps", (F.col("nps") - F.lit(float(target))).alias("gap"),
@@ -199,7 +203,6 @@ def churn_snapshot_bounds(snapshot_months: list[tuple[int, int]], months: int =
     The clock of a snapshot is the month's last day at 12:00; history runs from clock - months
     (calendar months, day clamped) to the clock, each day taken at midnight.
     """
-    from datetime import datetime, timedelta, date
     out = []
     for year, month in snapshot_months:
         nxt = date(year + (month == 12), month % 12 + 1, 1)
@@ -213,33 +216,27 @@ def churn_snapshot_bounds(snapshot_months: list[tuple[int, int]], months: int =
 def churn_risk_monthly_snapshots(star: Star, snapshot_months: list[tuple[int, int]], months: int = 6, min_n: int = 2) -> DataFrame:
     """Churn-risk tiers as they stood at the middle of each listed month's last day.
 
-    One pass over the NPS fact: each (customer, day) part is tagged with every snapshot whose
-    history window holds the day (an array built from the snapshot bounds, at most one entry per
-    snapshot), exploded, and aggregated per (snapshot, customer).
+    Every customer's answers are aggregated once, with sums for each snapshot's history, and then
+    unfolded into one row per snapshot.
     """
     bounds = churn_snapshot_bounds(snapshot_months, months)
     lo = min(b[1] for b in bounds)
     hi = max(b[2] for b in bounds)
-    cal = star.small("calendar").where(F.col("date").between(F.lit(lo), F.lit(hi))).select("date_id", "date")
-    daily = (
+    score = F.col("nps_score")
+
+    def snapshot(month: int, first: date, last: date) -> Column:
+        inside = F.col("date_id").between(kpi.date_key(first), kpi.date_key(last))
+        return F.struct(
+            F.lit(month).alias("snapshot_month"), F.count_if(inside).alias("surveys"),
+            F.count_if(inside & kpi.is_detractor(score)).alias("detractors"),
+            F.sum(F.when(inside, score.cast("long"))).alias("t"), F.count(F.when(inside, score)).alias("k"))
+
+    g = (
         star.nps.where(F.col("date_id").between(kpi.date_key(lo), kpi.date_key(hi)))
         .select("customer_id", "date_id", "nps_score")
-        .join(cal, "date_id")
-        .groupBy("customer_id", "date")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(kpi.is_detractor(F.col("nps_score"))).alias("d"),
-            F.sum(F.col("nps_score").cast("long")).alias("t"),
-            F.count("nps_score").alias("k"),
-        )
-    )
-    tags = F.array(*[
-        F.when(F.col("date").between(F.lit(s), F.lit(e)), F.lit(m)) for m, s, e in bounds
-    ])
-    tagged = daily.withColumn("snapshot_month", F.explode(F.filter(tags, lambda x: x.isNotNull())))
-    g = (
-        tagged.groupBy("snapshot_month", "customer_id")
-        .agg(F.sum("n").alias("surveys"), F.sum("d").alias("detractors"), F.sum("t").alias("t"), F.sum("k").alias("k"))
+        .join(star.small("calendar").select("date_id"), "date_id", "left_semi")
+        .groupBy("customer_id").agg(F.array(*[snapshot(*b) for b in bounds]).alias("snapshots"))
+        .select("customer_id", F.inline("snapshots"))
         .where(F.col("surveys") >= min_n)
         .join(star.customers.select("customer_id"), "customer_id", "left_semi")
     )

@@ -119,7 +119,7 @@ def contact_volume_forecast(star: Star, horizon_days: int | None = None) -> Data
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    model.write().save(path)
 
 
 def load_model(path: str) -> PipelineModel:

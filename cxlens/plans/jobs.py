@@ -181,12 +181,16 @@ def churn_risk_by_segment(spark: SparkSession, root: str) -> DataFrame:
     return insights.churn_risk_by_segment(load_star(spark, root), CLOCK)
 
 
-def churn_risk_monthly_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Month-end churn snapshots of January to June 2025, appended to a history table."""
+def churn_risk_monthly_snapshots(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The churn history after appending the month-end snapshots of January to June 2025.
+
+    ``folder`` names a lasting history to go on with; months that it holds already stay as they are.
+    """
+    path = f"{folder or run_folder(spark, 'churn_snapshots')}/history"
     snaps = insights.churn_risk_monthly_snapshots(load_star(spark, root), [(2025, m) for m in range(1, 7)])
-    path = f"{run_folder(spark, 'churn_snapshots')}/history"
-    snaps.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_month").parquet(path)
-    return spark.read.parquet(path).select(*snaps.columns)
+    held = ingest.read_or_empty(spark, path, snaps.schema).select("snapshot_month").distinct()
+    snaps.join(held, "snapshot_month", "left_anti").write.mode("append").partitionBy("snapshot_month").parquet(path)
+    return spark.read.schema(snaps.schema).parquet(path).select(*snaps.columns)
 
 
 def nps_by_product_month(spark: SparkSession, root: str) -> DataFrame:
@@ -265,14 +269,14 @@ def new_surveys(spark: SparkSession, root: str) -> DataFrame:
     return ingest.new_surveys(conformed, ingest.dedup_surveys(star.nps, LOAD_START, LOAD_END))
 
 
-def staging_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected staged rows of the load window, written to a quarantine table."""
+def staging_quarantine(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Rejected staged rows of the load window, written to a new quarantine table in ``folder`` if one is named."""
     star = load_star(spark, root)
     rejected = ingest.staging_quarantine(
         star.nps_staging, star.customers, star.channels,
         ingest.dedup_surveys(star.nps, LOAD_START, LOAD_END), LOAD_START, LOAD_END)
-    path = f"{run_folder(spark, 'quarantine')}/nps_quarantine"
-    rejected.write.mode("overwrite").parquet(path)
+    path = f"{folder or run_folder(spark, 'quarantine')}/nps_quarantine"
+    rejected.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -381,11 +385,14 @@ def approx_top_reasons_monthly(spark: SparkSession, root: str) -> DataFrame:
 MODEL_CUTOFF, MODEL_LAST = 20250601, 20250630
 
 
-def csat_dissatisfaction_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train on cases before June 2025, store the model, score June's cases."""
+def csat_dissatisfaction_model(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Train on cases before June 2025, store the model, score June's cases.
+
+    The model goes to ``model`` in ``folder``, if one is named, for later use with ``models.load_model``.
+    """
     star = load_star(spark, root)
     model = models.train_dissatisfaction_model(star, MODEL_CUTOFF)
-    path = f"{run_folder(spark, 'csat_model')}/model"
+    path = f"{folder or run_folder(spark, 'csat_model')}/model"
     models.save_model(model, path)
     return models.score_dissatisfaction(models.load_model(path), star, MODEL_CUTOFF, MODEL_LAST)
 

@@ -58,10 +58,10 @@ def fact_calendar(star) -> DataFrame:
     fact (a min and a max per task, combined without shuffling rows).
     """
     facts = [star.nps, star.csat, star.contacts]
-    day = F.to_date(F.col("date_id").cast("string"), "yyyyMMdd")
-    spans = [f.select(F.min(day).alias("first"), F.max(day).alias("last")) for f in facts]
+    spans = [f.select(F.min("date_id").alias("first"), F.max("date_id").alias("last")) for f in facts]
     union = spans[0]
     for s in spans[1:]:
         union = union.unionByName(s)
-    bounds = union.select(F.min("first").alias("first"), F.max("last").alias("last"))
+    bounds = union.select(*[F.to_date(key.cast("string"), "yyyyMMdd").alias(name)
+                            for name, key in (("first", F.min("first")), ("last", F.max("last")))])
     return calendar_between(bounds)

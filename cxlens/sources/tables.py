@@ -163,7 +163,9 @@ class Star:
             elif name == "nps_staging":
                 try:
                     self._tables[name] = read_table(self._spark, self._root, name)
-                except AnalysisException:
+                except AnalysisException as error:
+                    if error.getCondition() != "PATH_NOT_FOUND":
+                        raise
                     self._tables[name] = None
             else:
                 self._tables[name] = read_table(self._spark, self._root, name)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from cxlens.functions import kpi
 from cxlens.operators import contacts, ingest, insights, measures, models, quality, reports
+from cxlens.plans import jobs
 from cxlens.sources import layout
+from cxlens.sources.tables import apply_defaults
 from star_builder import contact_row, csat_row, customer_row, make_star, nps_row
 
 CLOCK = "2025-06-30 12:00:00"
@@ -414,3 +416,39 @@ def test_unreadable_load_log_raises(spark, tmp_path):
     table = ingest.NpsTable(spark, str(tmp_path), make_star(spark).nps)
     with pytest.raises(Exception, match="(?i)parquet"):
         table.current_version()
+
+
+def test_slicer_filters_reach_every_fact(spark):
+    other = date(2025, 4, 1)
+    star = make_star(
+        spark, customers=[customer_row(1, segment="Premium"), customer_row(2)], nps=[nps_row(1, 1, D, 9), nps_row(2, 2, D, 0), nps_row(3, 1, other, 0)],
+        csat=[csat_row(1, 1, D, 4), csat_row(2, None, D, 1)], contacts=[contact_row(1, 1, D), contact_row(2, 99, D, False), contact_row(3, 1, other, False)])
+    cards = measures.sliced_kpi_cards(star, ("2025-03-01", "2025-03-31"), segment="Premium").first()
+    assert tuple(cards) == (100.0, 80.0, 100.0, 1)
+
+
+def test_segment_scorecard_ranks_best_first(spark):
+    star = make_star(spark, customers=[customer_row(1, segment="SME"), customer_row(2)], nps=[nps_row(1, 1, D, 9)],
+                     csat=[csat_row(1, 1, D, 2), csat_row(2, 2, D, 5), csat_row(3, None, D, 5)], contacts=[contact_row(1, 1, D)])
+    got = {r.segment: tuple(r)[1:] for r in insights.segment_scorecard(star).collect()}
+    assert got == {"SME": (100.0, 40.0, 100.0, 3, 1), "Retail": (None, 100.0, None, 1, None), None: (None, 100.0, None, 1, None)}
+
+
+def test_missing_columns_take_their_defaults(spark):
+    rows = spark.createDataFrame([(1, None), (2, True)], "interaction_id long, resolved_first boolean")
+    assert [r.escalated for r in apply_defaults(rows, "contacts").collect()] == [False, False]
+    given = spark.createDataFrame([(1, None)], "customer_id long, active boolean")
+    assert apply_defaults(given, "customers").first().active is None
+
+
+def test_reports_come_in_order(spark):
+    days = [date(2025, 2, 3), date(2025, 1, 3), date(2025, 2, 4)]
+    star = make_star(spark, nps=[nps_row(k, k, d, 9, channel_id=4 - k) for k, d in enumerate(days)])
+    assert [(r.month, r.channel) for r in reports.nps_monthly_by_channel(star, CLOCK).collect()] == [(1, "Web"), (2, "Branch"), (2, "Call Center")]
+
+
+def test_churn_history_and_model_stay_in_a_named_folder(spark, sf001, tmp_path):
+    first = jobs.churn_risk_monthly_snapshots(spark, sf001, str(tmp_path)).count()
+    assert first and jobs.churn_risk_monthly_snapshots(spark, sf001, str(tmp_path)).count() == first
+    jobs.csat_dissatisfaction_model(spark, sf001, str(tmp_path))
+    assert models.load_model(f"{tmp_path}/model").stages

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+import pytest
+
 from cxlens.streaming.staging_feed import StreamLoad, landing_monitor, running_nps_by_channel_day
 from star_builder import customer_row, make_star, nps_row
 
@@ -49,6 +51,22 @@ def test_stream_load_restart_equals_uninterrupted(spark, tmp_path):
     assert reasons == ["bad_score", "null_id", "unknown_customer"]
 
 
+def test_stream_stopped_between_rows_and_log_row(spark, tmp_path):
+    star = _star(spark)
+    feed = _feed(spark, f"{tmp_path}/feed", _batches())
+    load = StreamLoad(star, f"{tmp_path}/r")
+    # The folder's log can't be written: the first batch ends after its rows.
+    blocked = tmp_path / "r" / "load_log"
+    blocked.parent.mkdir()
+    blocked.write_text("not a folder")
+    with pytest.raises(Exception):
+        load.run(feed, files_per_batch=1)
+    blocked.unlink()
+    load.run(feed, files_per_batch=1)
+    assert sorted(r.survey_id for r in load.table().collect()) == [1, 100, 101, 104]
+    assert sorted((r.batch_id, r.rows_inserted) for r in load.log().collect()) == [(0, 2), (1, 0), (2, 1)]
+
+
 def test_running_nps_counts_each_survey_once(spark, tmp_path):
     star = _star(spark)
     feed = _feed(spark, f"{tmp_path}/feed", _batches())
