@@ -2,8 +2,7 @@
 
 A line found in a large part of a host's documents is boilerplate. It is removed, and a document
 that was little else is rejected. Copies of one document must not make all of its lines
-boilerplate, so documents are told apart by their rarest trait at hand: the smallest hash among
-their other lines, which copies mostly share.
+boilerplate, so rows of a host with the same text count as one document.
 """
 
 from __future__ import annotations
@@ -65,20 +64,13 @@ def common_lines(docs: DataFrame, max_share: float, min_documents: int) -> DataF
     """
     folder = run_folder(docs.sparkSession, "common-lines")
     hashes = F.array_distinct(F.array_compact(F.transform(lines_of(docs["text"]), line_hash)))
-    held = stored(docs.select(F.col("source").cast("string").alias("host"), hashes.alias("lines")), f"{folder}/lines")
+    held = stored(docs.select(F.col("source").cast("string").alias("host"), F.xxhash64(docs["text"]).alias("text_hash"), hashes.alias("lines")),
+                  f"{folder}/lines")
     limits = held.groupBy("host").agg(F.greatest(F.count(F.lit(1)) * max_share, F.lit(min_documents)).alias("most")).select(
         F.col("host").alias("of"), "most")
-    smallest = F.array_min("lines")
-    lines = held.select("host", smallest.alias("first"), F.array_min(F.filter("lines", lambda h: h != smallest)).alias("second"),
-                        F.explode("lines").alias("line"))
-    # Rows are an upper bound on different documents: only lines above the limit are looked at again.
-    frequent = lines.groupBy("host", "line").count().join(limits, F.col("host").eqNullSafe(F.col("of"))).where("count > most")
-    frequent = stored(frequent.select("of", F.col("line").alias("found"), "most"), f"{folder}/frequent")
-    trait = F.when(F.col("line") == F.col("first"), F.col("second")).otherwise(F.col("first"))
-    different = lines.join(frequent, (F.col("line") == F.col("found")) & F.col("host").eqNullSafe(F.col("of"))).select(
-        "host", "line", "most", trait.alias("trait")).distinct()
-    return different.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"), F.first("most").alias("most")).where(
-        "documents > most").groupBy("host").agg(F.collect_list("line").alias("common"))
+    lines = held.distinct().select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
+    return lines.join(limits, F.col("host").eqNullSafe(F.col("of"))).where("documents > most").groupBy("host").agg(
+        F.collect_list("line").alias("common"))
 
 
 def apply_rules(docs: DataFrame, max_share: float = 0.2, min_documents: int = 20, min_left: float = 0.3,
