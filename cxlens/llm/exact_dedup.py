@@ -53,25 +53,37 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     Returns ``doc_id, keep_id, group_size, kept, digest``, one row per input row. Of equal texts
     new to the index the row with the largest ``doc_id`` stays; a text the index already holds
     keeps the document it came with, so a batch that is run again gets the same answer.
-    ``group_size`` counts the batch's rows with that text. A null text equals an empty one. Rows
-    that repeat a ``doc_id`` with the same text share one fate; a null ``doc_id`` stays only where
-    no row of its text has an id. Other columns are ignored.
+    ``group_size`` counts the batch's rows with that text. A null text equals an empty one. Of rows
+    that repeat a ``doc_id`` with the same text one stays at most; a null ``doc_id`` stays only where
+    no row of its text has an id, and then once. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    folder = run_folder(spark, "exact-dedup")
-    digests = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_digest(docs["text"]).alias("digest")),
-                     f"{folder}/digests")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+                       text_digest(docs["text"]).alias("digest"))
+    return judge(rows, index).drop("row")
+
+
+def judge(rows: DataFrame, index: DigestIndex) -> DataFrame:
+    """``deduplicate`` for ``row`` (a unique number), ``doc_id, digest``; returns ``row`` too."""
+    folder = run_folder(rows.sparkSession, "exact-dedup")
+    digests = stored(rows, f"{folder}/digests")
     groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     index.append(groups.join(index.rows().select("digest"), "digest", "left_anti"))
-    # Written out, so that both sides of the last join are shuffled by it and a text that holds
+    # Written out, so that both sides of the later joins are shuffled by them and a text that holds
     # a large part of the rows can be split over tasks.
     known = stored(groups.select("digest", "group_size").join(index.rows(), "digest"), f"{folder}/groups")
-    return digests.join(known, "digest").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
+    named = known.select(F.col("digest").alias("of"), F.col("keep_id").alias("name"))
+    one = digests.join(named, (F.col("digest") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("name"))).groupBy("digest").agg(
+        F.max("row").alias("keep_row"))
+    stays = stored(known.join(one, "digest", "left"), f"{folder}/stays")
+    return digests.join(stays, "digest").select(
+        "row", "doc_id", "keep_id", "group_size", F.col("row").eqNullSafe(F.col("keep_row")).alias("kept"), "digest")
 
 
 def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """The documents that ``deduplicate`` keeps, with all their columns."""
-    gone = deduplicate(docs, index).where("not kept").select(F.col("doc_id").alias("gone_id"), "digest")
-    same = docs["doc_id"].cast("long").eqNullSafe(gone["gone_id"]) & (text_digest(docs["text"]) == gone["digest"])
-    return docs.join(gone, same, "left_anti")
+    # Written out with their numbers, which could be others if the rows were read again.
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(docs[c] for c in docs.columns)).alias("doc")),
+                      f"{run_folder(docs.sparkSession, 'numbered')}/rows")
+    rows = numbered.select("row", F.col("doc.doc_id").cast("long").alias("doc_id"), text_digest(F.col("doc.text")).alias("digest"))
+    gone = judge(rows, index).where("not kept").select("row")
+    return numbered.join(gone, "row", "left_anti").select("doc.*")
