@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of tables: each reads ``documents`` whole and returns its full result."""
+"""Corpus jobs over a folder of tables: each reads its table whole and returns its full result."""
 
 from __future__ import annotations
 
@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from cxlens.llm import (
     bpe,
     exact_dedup,
+    hard_negatives,
     language_id,
+    lexical_search,
+    license_scan,
     lm_scoring,
     mixing,
     quality_rules,
@@ -92,3 +95,34 @@ def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passages of 50 words or more that several documents share, exactly or nearly."""
     return substring_dedup.repeated_passages(documents(spark, sf_dir))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, to find copies of test questions."""
+    return lexical_search.search(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """License notices in each document: places of the three commonest, and labels of all."""
+    found = license_scan.find_licenses(documents(spark, sf_dir))
+    base = F.filter("spans", lambda span: span["template"] < len(license_scan.BASE))
+    return found.select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(base["start_word"]).alias("first_word"),
+        F.array_max(base["start_word"]).alias("last_word"), label_list(base).alias("base_labels"), label_list(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max("spans.covered"), F.lit(0.0)).alias("score"), "spans")
+
+
+def label_list(spans: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(spans["label"])), ",")
+
+
+def hard_negative_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives for a hundredth of the embeddings, as whole numbers of 1/256.
+
+    Every seventh row gets the next label, so that mislabelled rows, which mining is there to bring up, exist.
+    """
+    rows, number = spark.read.parquet(f"{sf_dir}/embeddings.parquet"), F.col("vec_id")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return hard_negatives.mine(rows.select(
+        "vec_id", F.when(number % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        F.when(finite, F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))).alias("vector")), number % 100 == 0)
