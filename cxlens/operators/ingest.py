@@ -26,15 +26,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from cxlens.functions import kpi
+from cxlens.operators.loaded_ids import LoadedIds, changed_ids
 from cxlens.operators.quality import assert_clean
 from cxlens.sources import layout
 from cxlens.sources.tables import LOAD_LOG, NPS, Star
@@ -262,12 +261,7 @@ class NpsTable:
         if None in written:
             from_source = from_source & ym.isNotNull()
         if months is not None:
-            # Plain ranges of the stored key, which the Parquet scan can use.
-            day = F.col("date_id")
-            wanted = reduce(or_, (day.between(m * 100, m * 100 + 99) for m in months if m is not None), F.lit(False))
-            if None in months:
-                wanted = wanted | ym.isNull()
-            from_source = from_source & wanted
+            from_source = from_source & layout.in_months(F.col("date_id"), months)
         parts = [self.source.select(*NPS_COLUMNS).where(from_source)]
         paths = [self._month_path(e.version, e.year_month) for e in entries if e.has_rows]
         if paths:
@@ -315,13 +309,21 @@ def touched_months(current: DataFrame, appended: DataFrame, start, end) -> list:
     return [r.ym for r in keys.select(layout.year_month(F.col("date_id")).alias("ym")).distinct().collect()]
 
 
+def resent_ids(nps: DataFrame, start, end) -> DataFrame:
+    """Ids of the surveys that ``dedup_surveys`` removes from the window."""
+    inside = nps.where(in_window(F.col("sent_at"), start, end)).select(*DEDUP_KEYS, "sent_at", "survey_id")
+    kept = kpi.pick_per_group(inside, DEDUP_KEYS, ["sent_at", "survey_id"])
+    return inside.select("survey_id").join(kept.select("survey_id"), "survey_id", "left_anti")
+
+
 def load_nps(star: Star, target: NpsTable, start, end, run_at: datetime | None = None, dedup_after: bool = False,
              process: str = PROCESS, before_commit=None, integrity: DataFrame | None = None) -> LoadResult:
     """One window load of the staging feed into the NPS table folder; returns the new table.
 
     Only the months the window can change are rewritten (``touched_months``); the other months
     stay in the folders that hold them, so a run's write cost follows the window, not the table.
-    The whole id column is still read once, since an id already loaded in any month is skipped.
+    Whether an id is loaded already is looked up in the folder's table of ids (``LoadedIds``), which the first
+    load makes from the stored surveys; these must not repeat an id.
 
     ``before_commit`` (optional callable) runs after the table write and before the log row;
     a failure there, or anywhere before, leaves the committed table and the log unchanged.
@@ -332,29 +334,38 @@ def load_nps(star: Star, target: NpsTable, start, end, run_at: datetime | None =
     spark = target.spark
     version = target.current_version()
     current = target.read(version)
-    deduped = dedup_surveys(current, start, end, [*DEDUP_KEYS, "sent_at", "survey_id"])
-    conformed = conform_staging(star.nps_staging, star.customers, star.channels, start, end)
-    candidates_path = f"{target.folder}/candidates/v={version + 1:06d}"
-    new_surveys(conformed, deduped).write.mode("overwrite").parquet(candidates_path)
+    ids = LoadedIds(spark, target.folder)
+    if version == 0 or ids.is_empty():
+        ids.write(version, current.select("survey_id", F.lit(True).alias("held")))
+    conformed = conform_staging(star.nps_staging, star.customers, star.channels, start, end).where("survey_id is not null")
+    staged_path, candidates_path = (f"{target.folder}/{name}/v={version + 1:06d}" for name in ("conformed", "candidates"))
+    span, inserted = Observation(), Observation()
+    conformed.observe(span, F.min("survey_id").alias("lowest"), F.max("survey_id").alias("highest")).write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.schema(NPS).parquet(staged_path)
+    loaded = ids.among(staged, version, **span.get).join(resent_ids(current, start, end), "survey_id", "left_anti")
+    staged.join(loaded, "survey_id", "left_anti").select(*NPS_COLUMNS).observe(inserted, F.count(F.lit(1)).alias("rows")) \
+        .write.mode("overwrite").parquet(candidates_path)
     appended = spark.read.schema(NPS).parquet(candidates_path)
     try:
         validate_append(appended, star.calendar)
     except LoadValidationError:
+        remove_written(spark, staged_path)
         remove_written(spark, candidates_path)
         raise
     months = touched_months(current, appended, start, end)
-    changed = dedup_surveys(target.read(version, months), start, end).unionByName(appended)
+    before = target.read(version, months)
+    changed = dedup_surveys(before, start, end).unionByName(appended)
     if dedup_after:
         changed = dedup_surveys(changed, start, end)
     target.write_months(version + 1, version, changed, months)
-    inserted = appended.count()
+    ids.write(version + 1, changed_ids(before, target.read(version + 1, months)))
     if before_commit is not None:
         before_commit()
     stamp = run_at or datetime.now()
-    row = spark.createDataFrame([(process, stamp, inserted, version + 1)], LOG_SCHEMA)
+    row = spark.createDataFrame([(process, stamp, inserted.get["rows"], version + 1)], LOG_SCHEMA)
     row.coalesce(1).write.mode("append").parquet(target.log_path)
     log_row = target.log().where(F.col("table_version") == version + 1).select(*LOAD_LOG.fieldNames())
-    return LoadResult(target.read(version + 1), log_row, inserted, version + 1)
+    return LoadResult(target.read(version + 1), log_row, inserted.get["rows"], version + 1)
 
 
 def monthly_windows(first_month: tuple[int, int], last_month: tuple[int, int]) -> list[tuple[str, str]]:

@@ -1,5 +1,7 @@
 """Reference SQL for the NPS window load and its steps (window 2025-03-01 to 2025-03-31)."""
 
+from cxlens.operators.measures_sql import KPI_SLICER_AGGREGATE_SQL
+
 _COLS = "survey_id, customer_id, channel_id, date_id, nps_score, category, comment, product, sent_at"
 
 
@@ -63,6 +65,16 @@ NPS_INCREMENTAL_LOAD_SQL = load_chain_sql([WINDOW])
 NPS_LOAD_RESTART_SQL = load_chain_sql([WINDOW], dedup_after=True)
 NPS_MONTHLY_BACKFILL_SQL = load_chain_sql(MONTHS_2025_H1)
 
+# The KPI table over the loaded surveys, or over the stored ones where the load refuses because a new id repeats.
+POST_LOAD_REFRESH_SQL = f"""
+WITH loaded AS ({NPS_INCREMENTAL_LOAD_SQL}),
+refused AS (SELECT count(*) > 0 AS it FROM (SELECT 1 FROM loaded GROUP BY survey_id HAVING count(*) > 1)),
+surveys AS (
+  SELECT {_COLS} FROM loaded WHERE NOT (SELECT it FROM refused)
+  UNION ALL SELECT {_COLS} FROM nps_responses WHERE (SELECT it FROM refused))
+SELECT * FROM ({KPI_SLICER_AGGREGATE_SQL.replace("nps_responses", "surveys")})
+"""
+
 STAGING_QUARANTINE_SQL = f"""
 WITH loaded AS ({DEDUP_SURVEYS_SQL}),
 inside AS (SELECT * FROM nps_staging WHERE responded_at BETWEEN {_bounds(*WINDOW)}),

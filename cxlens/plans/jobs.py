@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cxlens.operators import approx, clean_load, comments, contacts, ingest, insights, journeys, measures, models, quality, reports
+from cxlens.operators import approx, clean_load, comments, contacts, ingest, insights, journeys, measures, models, quality, refresh, reports
 from cxlens.plans import publish
 from cxlens.streaming import staging_feed
 from cxlens.session import run_folder
@@ -310,6 +310,19 @@ def nps_monthly_backfill(spark: SparkSession, root: str) -> DataFrame:
     return ingest.backfill_nps(star, target, windows).table
 
 
+def post_load_refresh(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The dashboard's KPI table after the window's load, or as it was if the load refuses its rows.
+
+    ``folder`` names lasting tables to go on with; the violation report is stored there too.
+    """
+    star, target = _target(spark, root, "post_load_refresh", folder)
+    try:
+        refresh.load_and_refresh(star, target, LOAD_START, LOAD_END)
+    except ingest.LoadValidationError:
+        pass
+    return refresh.kpi_table(target).read(target.current_version())
+
+
 def star_clean_load(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Where each row of the exported facts went. ``folder`` names lasting tables and a log to go on with."""
     return clean_load.load_clean_star(load_star(spark, root), folder or run_folder(spark, "star_clean_load"))

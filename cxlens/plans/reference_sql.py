@@ -61,6 +61,7 @@ REFERENCE_SQL: dict[str, str] = {
     "nps_incremental_load": ingest_sql.NPS_INCREMENTAL_LOAD_SQL,
     "nps_load_restart": ingest_sql.NPS_LOAD_RESTART_SQL,
     "nps_monthly_backfill": ingest_sql.NPS_MONTHLY_BACKFILL_SQL,
+    "post_load_refresh": ingest_sql.POST_LOAD_REFRESH_SQL,
     "staging_stream_load": ingest_sql.STAGING_STREAM_LOAD_SQL,
     "streaming_nps_by_channel_day": ingest_sql.STREAMING_NPS_BY_CHANNEL_DAY_SQL,
     "staging_landing_monitor": ingest_sql.STAGING_LANDING_MONITOR_SQL,

@@ -9,6 +9,9 @@ and (day, customer) would play in a row store.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +36,12 @@ def year_month(date_id: Column) -> Column:
     return F.call_function("div", date_id, F.lit(100)).cast("int")
 
 
+def in_months(date_id: Column, months: list) -> Column:
+    """Whether a day key lies in one of ``months`` (yyyyMM, or None for no key), as ranges a Parquet scan can use."""
+    wanted = reduce(or_, (date_id.between(m * 100, m * 100 + 99) for m in months if m is not None), F.lit(False))
+    return wanted | date_id.isNull() if None in months else wanted
+
+
 def with_year_month(df: DataFrame) -> DataFrame:
     return df.withColumn("year_month", year_month(F.col("date_id")))
 
