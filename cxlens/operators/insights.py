@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cxlens.functions import kpi
 from cxlens.operators import measures as M
 from cxlens.operators.reports import churn_history_start, risk_tier
+from cxlens.sources.layout import within_days
 from cxlens.sources.tables import Star
 
 
@@ -43,7 +44,7 @@ def nps_vs_target(star: Star, as_of, months: int = 6, target: float = 55.0) -> D
     span = spark.range(end - months + 1, end + 1).select(
         (F.col("id") / 12).cast("int").alias("year"), (F.col("id") % 12 + 1).cast("int").alias("month"))
     first, last = (n // 12 * 100 + n % 12 + 1 for n in (end - months + 1, end))
-    recent = star.nps.where(F.col("date_id").between(first * 100 + 1, last * 100 + 31))
+    recent = within_days(star.nps, first * 100 + 1, last * 100 + 31)
     g = recent.select("date_id", "nps_score").join(cal, "date_id").groupBy("year", "month").agg(*kpi.nps_parts())
     out = span.join(g, ["year", "month"], "left").select("year", "month", _nps().alias("nps"))
     return out.select(
@@ -232,7 +233,7 @@ def churn_risk_monthly_snapshots(star: Star, snapshot_months: list[tuple[int, in
             F.sum(F.when(inside, score.cast("long"))).alias("t"), F.count(F.when(inside, score)).alias("k"))
 
     g = (
-        star.nps.where(F.col("date_id").between(kpi.date_key(lo), kpi.date_key(hi)))
+        within_days(star.nps, kpi.date_key(lo), kpi.date_key(hi))
         .select("customer_id", "date_id", "nps_score")
         .join(star.small("calendar").select("date_id"), "date_id", "left_semi")
         .groupBy("customer_id").agg(F.array(*[snapshot(*b) for b in bounds]).alias("snapshots"))
@@ -252,7 +253,7 @@ def churn_risk_by_segment(star: Star, as_of, months: int = 6, min_n: int = 2) ->
     start = churn_history_start(as_of, months)
     cal = star.small("calendar").where(F.col("date") >= F.lit(start)).select("date_id")
     per_customer = (
-        star.nps.where(F.col("date_id") >= kpi.date_key(start))
+        within_days(star.nps, kpi.date_key(start))
         .select("customer_id", "date_id", "nps_score").join(cal, "date_id", "left_semi")
         .groupBy("customer_id")
         .agg(F.avg("nps_score").alias("avg_score"),
@@ -296,7 +297,7 @@ def detractor_comment_feed(star: Star, as_of) -> DataFrame:
     hi = clock.year * 10000 + clock.month * 100 + 31
     stripped = F.regexp_replace(F.col("comment"), r"^\s+|\s+$", "")
     f = (
-        star.nps.where(F.col("date_id").between(lo, hi) & F.col("nps_score").between(0, 6))
+        within_days(star.nps, lo, hi).where(F.col("nps_score").between(0, 6))
         .select("survey_id", "customer_id", "channel_id", "nps_score", stripped.alias("comment"), "sent_at")
         .where(F.length("comment") > 0)
     )

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cxlens.functions import kpi
+from cxlens.sources.layout import with_year_month, within_days
 from cxlens.sources.tables import Star
 
 # Which dimension supplies each attribute, and the fact column that points to it.
@@ -125,7 +126,7 @@ def slice_star(star: Star, date_range: tuple | None = None, **dim_filters) -> St
     ``date_range`` keeps calendar days between two dates (inclusive); each keyword filters a
     dimension column to one exact value (e.g. ``segment="Premium"``). A fact row stays when its
     keys match dimension rows passing the filters (semi-joins). A filter on one fact never
-    reaches another.
+    reaches another. Facts in month layout are read from the folders of the months that are left.
     """
     cal_filter = None
     if date_range is not None:
@@ -141,13 +142,16 @@ def slice_star(star: Star, date_range: tuple | None = None, **dim_filters) -> St
         for dim, preds in filters.items():
             if not preds:
                 continue
-            key = _DIMENSIONS[dim][0]
+            keys = [_DIMENSIONS[dim][0]]
             table = star.customers if dim == "customers" else star.small(dim)
             for p in preds:
                 table = table.where(p)
             if dim == "calendar" and date_range is not None:
-                fact = fact.where(F.col("date_id").between(kpi.date_key(lo), kpi.date_key(hi)))
-            fact = fact.join(table.select(key), key, "left_semi")
+                fact = within_days(fact, kpi.date_key(lo), kpi.date_key(hi))
+            if dim == "calendar" and "year_month" in fact.columns:
+                # Lets Spark skip the folders of months without a day that passes.
+                table, keys = with_year_month(table), [*keys, "year_month"]
+            fact = fact.join(table.select(*keys), keys, "left_semi")
         facts[fact_name] = fact
     return star.replace(**facts)
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cxlens.operators.contacts import normalise_reason
+from cxlens.sources.layout import within_days
 from cxlens.sources.tables import Star
 
 _CATEGORICAL = ["reason_key", "channel_key", "resolved_key"]
@@ -55,7 +56,7 @@ def train_dissatisfaction_model(star: Star, cutoff_date_id: int) -> PipelineMode
 def score_dissatisfaction(model: PipelineModel, star: Star, first_date_id: int, last_date_id: int) -> DataFrame:
     """(csat_id, p_dissatisfied) for every case dated in the range, whatever its score."""
     cases = _case_features(
-        star.csat.where(F.col("date_id").between(first_date_id, last_date_id)).drop("csat_score")
+        within_days(star.csat, first_date_id, last_date_id).drop("csat_score")
         .withColumn("csat_score", F.lit(None).cast("int")),
         star.channels,
     )

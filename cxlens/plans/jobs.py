@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cxlens.operators import approx, clean_load, comments, contacts, ingest, insights, journeys, measures, models, quality, refresh, reports
+from cxlens.operators import approx, clean_load, comments, contacts, distinct, ingest, insights, journeys, measures, models, quality, refresh, reports
 from cxlens.plans import publish
 from cxlens.streaming import staging_feed
 from cxlens.session import run_folder
@@ -135,6 +135,13 @@ def period_kpi_comparison(spark: SparkSession, root: str) -> DataFrame:
     return measures.period_kpi_comparison(load_star(spark, root), ("2025-05-20", "2025-06-10"))
 
 
+def rolling_distinct_customers(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Different customers of the last 30 days, counted from the table of customer bitmaps, which is written first."""
+    star, path = load_star(spark, root), f"{folder or run_folder(spark, 'customer_bitmaps')}/customer_bitmaps"
+    distinct.customer_bitmaps(star).write.mode("overwrite").parquet(path)
+    return distinct.rolling_distinct_customers(star, spark.read.parquet(path))
+
+
 # Analyses.
 
 def nps_vs_target(spark: SparkSession, root: str) -> DataFrame:

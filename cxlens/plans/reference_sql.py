@@ -6,7 +6,7 @@ nps_staging). Queries whose result is approximate, learned, forecast, or a list
 files have no entry; their tests check laws and round trips instead.
 """
 
-from cxlens.operators import comments_sql, contacts_sql, ingest_sql, insights_sql, journeys_sql, measures_sql, quality_sql, reports_sql
+from cxlens.operators import comments_sql, contacts_sql, distinct_sql, ingest_sql, insights_sql, journeys_sql, measures_sql, quality_sql, reports_sql
 
 REFERENCE_SQL: dict[str, str] = {
     "nps_monthly_by_channel": reports_sql.NPS_MONTHLY_BY_CHANNEL_SQL,
@@ -74,6 +74,7 @@ REFERENCE_SQL: dict[str, str] = {
     "fact_month_layout": contacts_sql.FACT_MONTH_LAYOUT_SQL,
     "kpi_slicer_aggregate": measures_sql.KPI_SLICER_AGGREGATE_SQL,
     "period_kpi_comparison": measures_sql.PERIOD_KPI_COMPARISON_SQL,
+    "rolling_distinct_customers": distinct_sql.ROLLING_DISTINCT_CUSTOMERS_SQL,
     "comment_term_drivers": comments_sql.COMMENT_TERM_DRIVERS_SQL,
     "agent_csat_attribution": journeys_sql.AGENT_CSAT_ATTRIBUTION_SQL,
     "issue_episodes": journeys_sql.ISSUE_EPISODES_SQL,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cxlens.functions import kpi
-from cxlens.sources.tables import TABLES
+from cxlens.sources.tables import TABLES, Star, load_star
 
 # Sort order inside each month, matching how the reports probe each fact.
 SORT_KEYS = {
@@ -42,6 +42,18 @@ def in_months(date_id: Column, months: list) -> Column:
     return wanted | date_id.isNull() if None in months else wanted
 
 
+def within_days(fact: DataFrame, first: int, last: int | None = None) -> DataFrame:
+    """A fact's rows with a day key from ``first`` to ``last`` (yyyyMMdd), or without end.
+
+    Of a fact in month layout only those months' folders are opened.
+    """
+    def inside(column: str, lowest: int, highest: int | None) -> Column:
+        return F.col(column) >= lowest if highest is None else F.col(column).between(lowest, highest)
+
+    rows = fact.where(inside("date_id", first, last))
+    return rows.where(inside("year_month", first // 100, last and last // 100)) if "year_month" in fact.columns else rows
+
+
 def with_year_month(df: DataFrame) -> DataFrame:
     return df.withColumn("year_month", year_month(F.col("date_id")))
 
@@ -66,11 +78,12 @@ def read_fact_layout(spark: SparkSession, path: str, table: str, date_range: tup
     _, schema = TABLES[table]
     full = T.StructType(list(schema.fields) + [T.StructField("year_month", T.IntegerType())])
     df = spark.read.schema(full).parquet(path)
-    if date_range is not None:
-        lo, hi = (kpi.parse_day(d) for d in date_range)
-        df = df.where(
-            F.col("year_month").between(lo.year * 100 + lo.month, hi.year * 100 + hi.month)
-            & F.col("date_id").between(kpi.date_key(lo), kpi.date_key(hi))
-        )
-    return df
+    return df if date_range is None else within_days(df, *(kpi.date_key(kpi.parse_day(d)) for d in date_range))
+
 
+def load_laid_out_star(spark: SparkSession, root: str, folder: str) -> Star:
+    """The star of ``root`` with its facts read from the month layouts in ``folder`` (``nps``, ``csat``, ``contacts``).
+
+    Reports for a period, and slices by any column of the calendar, then open only the months they need.
+    """
+    return load_star(spark, root).replace(**{table: read_fact_layout(spark, f"{folder}/{table}", table) for table in SORT_KEYS})
