@@ -151,3 +151,42 @@ def customer_kpi_profile(star: Star) -> DataFrame:
         z("contacts").alias("contacts"), kpi.pct(F.col("resolved"), F.col("contacts")).alias("fcr_pct"),
         z("escalated").alias("escalated"),
     )
+
+
+def agent_fcr_adjusted(star: Star) -> DataFrame:
+    """First-contact resolution per agent beside what all agents reach on the same kinds of case.
+
+    A kind of case is a channel and a reason. ``expected_fcr_pct`` weighs all agents' resolution of each kind by
+    the agent's own contacts of that kind. Copies of a contact count once; contacts without an agent are left out.
+    """
+    kind = ["channel_id", "reason"]
+    rows = contacts_dedup(star.contacts.where(F.col("agent_id").isNotNull()))
+    own = rows.groupBy("agent_id", "channel_id", normalise_reason(F.col("reason")).alias("reason")).agg(
+        F.count(F.lit(1)).alias("contacts"), F.count_if("resolved_first").alias("resolved"))
+    every = own.groupBy(*kind).agg((F.sum("resolved") / F.sum("contacts")).alias("usual")).select(
+        F.col("channel_id").alias("_channel"), F.col("reason").alias("_reason"), "usual")
+    met = own.join(every, F.col("channel_id").eqNullSafe(F.col("_channel")) & F.col("reason").eqNullSafe(F.col("_reason")))
+    n = F.sum("contacts")
+    return met.groupBy("agent_id").agg(
+        n.alias("contacts"), (100 * F.sum("resolved") / n).alias("fcr_pct"), (100 * F.sum(F.col("contacts") * F.col("usual")) / n).alias("expected_fcr_pct"))
+
+
+def contact_surges(star: Star, weeks: int = 8) -> DataFrame:
+    """Contacts per day, channel and reason beside the median of the same weekday in the ``weeks`` weeks before.
+
+    Returns ``date, channel_id, reason, contacts, usual, excess`` for each calendar day with that many weeks before it
+    and each channel and reason seen on it or on one of those days. A day without such contacts counts as 0.
+    Contacts are counted first; only the counts are carried forward to the days they are compared with.
+    """
+    days = star.small("calendar").select("date_id", "date")
+    counts = contacts_dedup(star.contacts).join(days, "date_id").groupBy("date", "channel_id", normalise_reason(F.col("reason")).alias("reason")).agg(
+        F.count(F.lit(1)).alias("contacts"))
+    met = counts.select(F.explode(F.sequence(F.lit(0), F.lit(weeks))).alias("ago"), "*").withColumn("date", F.date_add("date", F.col("ago") * 7))
+    found = met.groupBy("date", "channel_id", "reason").agg(
+        F.coalesce(F.max(F.when(F.col("ago") == 0, F.col("contacts"))), F.lit(0)).alias("contacts"),
+        F.collect_list(F.when(F.col("ago") > 0, F.col("contacts"))).alias("earlier"))
+    padded = F.array_sort(F.concat("earlier", F.array_repeat(F.lit(0).cast("long"), weeks - F.size("earlier"))))
+    usual = (F.element_at(padded, (weeks + 1) // 2) + F.element_at(padded, weeks // 2 + 1)) / 2
+    compared = days.join(days.agg(F.min("date").alias("first")), F.col("date") >= F.date_add("first", 7 * weeks)).select("date").distinct()
+    return found.join(compared, "date", "left_semi").withColumn("usual", usual).select(
+        "date", "channel_id", "reason", "contacts", "usual", (F.col("contacts") - F.col("usual")).alias("excess"))

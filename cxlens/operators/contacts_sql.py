@@ -81,3 +81,26 @@ SELECT CAST(floor(cur.idx / 12) AS INTEGER) AS year, CAST(cur.idx % 12 + 1 AS IN
 FROM m cur JOIN m prev ON prev.customer_id = cur.customer_id AND prev.idx + 1 = cur.idx
 GROUP BY 1, 2
 """
+
+_CASES = """
+SELECT * EXCLUDE (reason), regexp_replace(lower(reason), '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') AS reason FROM (SELECT DISTINCT * FROM contacts)"""
+
+AGENT_FCR_ADJUSTED_SQL = f"""
+WITH cases AS ({_CASES} WHERE agent_id IS NOT NULL),
+rated AS (SELECT *, avg(CAST(coalesce(resolved_first, false) AS INTEGER)) OVER (PARTITION BY channel_id, reason) AS usual FROM cases)
+SELECT agent_id, count(*) AS contacts, 100.0 * avg(CAST(coalesce(resolved_first, false) AS INTEGER)) AS fcr_pct, 100.0 * avg(usual) AS expected_fcr_pct
+FROM rated GROUP BY 1
+"""
+
+CONTACT_SURGES_SQL = f"""
+WITH counts AS (SELECT date, channel_id, reason, count(*) AS n FROM ({_CASES}) JOIN calendar_days USING (date_id) GROUP BY 1, 2, 3),
+compared AS (SELECT date, unnest(range(9)) AS ago FROM calendar_days WHERE date >= (SELECT min(date) + 56 FROM calendar_days)),
+kinds AS (SELECT DISTINCT d.date, c.channel_id, c.reason FROM compared d JOIN counts c ON c.date = d.date - CAST(7 * ago AS INTEGER)),
+filled AS (
+  SELECT k.date, k.channel_id, k.reason, d.ago, coalesce(c.n, 0) AS n
+  FROM kinds k JOIN compared d USING (date) LEFT JOIN counts c
+    ON c.date = d.date - CAST(7 * ago AS INTEGER) AND c.channel_id IS NOT DISTINCT FROM k.channel_id AND c.reason IS NOT DISTINCT FROM k.reason)
+SELECT date, channel_id, reason, sum(n) FILTER (WHERE ago = 0) AS contacts, median(n) FILTER (WHERE ago > 0) AS usual,
+       sum(n) FILTER (WHERE ago = 0) - median(n) FILTER (WHERE ago > 0) AS excess
+FROM filled GROUP BY 1, 2, 3
+"""

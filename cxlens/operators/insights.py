@@ -363,3 +363,32 @@ def _calendar_channel_grid(star: Star) -> DataFrame:
     chs = star.channels.select(F.collect_list(F.struct("channel_id", "channel")).alias("chs")).scalar()
     days = star.small("calendar").select("date_id", "date")
     return days.select("date_id", "date", F.explode(chs).alias("c")).select("date_id", "date", "c.channel_id", "c.channel")
+
+
+def nps_change_drivers(star: Star, earlier: int, later: int) -> DataFrame:
+    """Split the NPS change between two months (yyyyMM) into better scores and other customers answering.
+
+    One row per channel and segment found in either month: its surveys in both, ``score_effect`` (its own NPS change by
+    its mean share of the surveys) and ``mix_effect`` (its change of share by how far its NPS lies from the
+    total). All effects add up to the total change. A group missing in a month has share 0 there and its other NPS.
+    """
+    months = {"earlier": earlier, "later": later}
+
+    def parts(month: int) -> DataFrame:
+        return M.nps_by(star.replace(nps=within_days(star.nps, month * 100 + 1, month * 100 + 31)), ["channel_id", "segment"])
+
+    rows = [parts(month).withColumn("month", F.lit(name)) for name, month in months.items()]
+    every = rows[0].unionByName(rows[1])
+    sums = [F.coalesce(F.sum(F.when(F.col("month") == m, F.col(c))), F.lit(0)).alias(f"{m}_{c}") for m in months for c in M.NPS_PARTS]
+    whole = Window.partitionBy()
+    g = every.groupBy("channel_id", "segment").agg(*sums)
+    for m in months:
+        parts_of = [F.col(f"{m}_{c}") for c in ("promoters", "detractors", "answers")]
+        g = g.withColumns({f"{m}_nps": kpi.nps_value(*parts_of), f"{m}_total": kpi.nps_value(*(F.sum(c).over(whole) for c in parts_of)),
+                           f"{m}_share": F.coalesce(kpi.mean(parts_of[2], F.sum(parts_of[2]).over(whole)), F.lit(0.0))})
+    then, now = F.coalesce("earlier_nps", "later_nps"), F.coalesce("later_nps", "earlier_nps")
+    c = F.col
+    return g.select(
+        "channel_id", "segment", c("earlier_answers").alias("surveys_earlier"), c("later_answers").alias("surveys_later"),
+        ((c("earlier_share") + c("later_share")) / 2 * (now - then)).alias("score_effect"),
+        ((c("later_share") - c("earlier_share")) * ((then + now) / 2 - (c("earlier_total") + c("later_total")) / 2)).alias("mix_effect"))

@@ -184,3 +184,18 @@ SELECT year, month, tenure_band, count(*) AS surveys,
        count(*) FILTER (WHERE nps_score < 7 OR nps_score IS NULL) AS detractors, {_NPS} AS nps
 FROM s GROUP BY 1, 2, 3
 """
+
+NPS_CHANGE_DRIVERS_SQL = """
+WITH rows AS (
+  SELECT n.channel_id, b.segment, date_id // 100 = 202506 AS june, CASE WHEN nps_score >= 9 THEN 100 WHEN nps_score >= 7 THEN 0 ELSE -100 END AS worth
+  FROM nps_responses n LEFT JOIN bank_customers b ON n.customer_id = b.customer_id WHERE date_id // 100 IN (202501, 202506)),
+total AS (SELECT avg(worth) FILTER (WHERE NOT june) AS a, avg(worth) FILTER (WHERE june) AS b, count(*) FILTER (WHERE NOT june) AS na, count(*) FILTER (WHERE june) AS nb FROM rows),
+g AS (
+  SELECT channel_id, segment, count(*) FILTER (WHERE NOT june) AS na, count(*) FILTER (WHERE june) AS nb,
+         avg(worth) FILTER (WHERE NOT june) AS a, avg(worth) FILTER (WHERE june) AS b
+  FROM rows GROUP BY 1, 2)
+SELECT g.channel_id, g.segment, g.na AS surveys_january, g.nb AS surveys_june,
+       (g.na / t.na + g.nb / t.nb) / 2 * (coalesce(g.b, g.a) - coalesce(g.a, g.b)) AS score_effect,
+       (g.nb / t.nb - g.na / t.na) * ((coalesce(g.a, g.b) + coalesce(g.b, g.a)) / 2 - (t.a + t.b) / 2) AS mix_effect
+FROM g, total t
+"""

@@ -93,3 +93,57 @@ def agent_csat_attribution(star: Star) -> DataFrame:
     return g.select("agent_id", F.col("csat_rows").alias("answers"), "shared_answers",
                     kpi.csat_value(F.col("csat_sum"), F.col("csat_n")).alias("csat_pct"),
                     kpi.csat_value(F.col("own_csat_sum"), F.col("own_csat_n")).alias("own_csat_pct"))
+
+
+def customer_timeline(star: Star) -> DataFrame:
+    """Every contact, CSAT answer and survey of each customer, numbered by ``position`` from 1.
+
+    Events are ordered by day, within a day contacts before CSAT answers before surveys, then by id. Copies of a
+    contact are one event; events without a customer are left out. What a kind of event lacks is NULL.
+
+    Only the events of one customer and day are sorted together; counts per day give where that day begins.
+    """
+    key = [F.col("customer_id"), F.col("date_id"), F.col("channel_id")]
+    none = F.lit(None)
+    events = contacts_dedup(star.contacts).select(
+        *key, F.lit("contact").alias("event"), F.col("interaction_id").alias("event_id"), "reason", F.col("resolved_first").alias("resolved"),
+        none.cast("int").alias("score"))
+    events = events.unionByName(star.csat.select(
+        *key, F.lit("csat").alias("event"), F.col("csat_id").alias("event_id"), "reason", "resolved", F.col("csat_score").alias("score")))
+    events = events.unionByName(star.nps.select(
+        *key, F.lit("nps").alias("event"), F.col("survey_id").alias("event_id"), none.cast("string").alias("reason"),
+        none.cast("boolean").alias("resolved"), F.col("nps_score").alias("score"))).where("customer_id is not null")
+    earlier = Window.partitionBy("customer_id").orderBy("date_id").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("customer_id", "date_id").agg(F.count(F.lit(1)).alias("events")).select(
+        "customer_id", "date_id", F.coalesce(F.sum("events").over(earlier), F.lit(0)).alias("before"))
+    # The names of the kinds of event sort in the order wanted.
+    in_day = Window.partitionBy("customer_id", "date_id").orderBy("event", "event_id")
+    return events.withColumn("place", F.row_number().over(in_day)).join(days, ["customer_id", "date_id"]).select(
+        "customer_id", (F.col("before") + F.col("place")).alias("position"), "event", "event_id", "date_id", "channel_id", "reason", "resolved", "score")
+
+
+def write_timeline(timeline: DataFrame, path: str) -> None:
+    """Store a timeline in the order of its customers, so that one history is found in a few row groups."""
+    timeline.repartitionByRange("customer_id", "position").sortWithinPartitions("customer_id", "position").write.mode("overwrite").parquet(path)
+
+
+def detractor_recovery(star: Star) -> DataFrame:
+    """Each detractor's survey with the same customer's next one, and the contacts between the two.
+
+    The next survey is that of the earliest later day, the highest id within the day; ``won_back`` says whether it is
+    no detractor's. ``contacts`` counts those after the survey's day up to the next survey's, or all later
+    ones if there is none. Surveys without a customer or a calendar day are left out.
+    """
+    surveys = star.nps.where("customer_id is not null").join(star.small("calendar").select("date_id", "date"), "date_id")
+    answered = surveys.groupBy("customer_id", "date").agg(F.max(F.struct("survey_id", "nps_score")).alias("survey"))
+    served = dated_contacts(star).groupBy("customer_id", "date").agg(F.count(F.lit(1)).alias("contacts"))
+    days = answered.join(served, ["customer_id", "date"], "full")
+    up_to = Window.partitionBy("customer_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    later = Window.partitionBy("customer_id").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("so_far", F.coalesce(F.sum("contacts").over(up_to), F.lit(0)))
+    following = F.last(F.when(F.col("survey").isNotNull(), F.struct("date", "survey", "so_far")), ignorenulls=True).over(later)
+    days = days.select("customer_id", "date", "so_far", following.alias("next"), F.coalesce(F.sum("contacts").over(later), F.lit(0)).alias("all_later"))
+    return surveys.where(kpi.is_detractor(F.col("nps_score"))).join(days, ["customer_id", "date"]).select(
+        "survey_id", "customer_id", F.col("next.survey.survey_id").alias("next_survey_id"), F.date_diff("next.date", "date").alias("days_to_next"),
+        F.when(F.col("next").isNotNull(), ~kpi.is_detractor(F.col("next.survey.nps_score"))).alias("won_back"),
+        F.coalesce(F.col("next.so_far") - F.col("so_far"), F.col("all_later")).alias("contacts"))

@@ -49,3 +49,28 @@ SELECT agent_id, count(*) AS answers, count(*) FILTER (WHERE shared) AS shared_a
        avg(csat_score) * 20 AS csat_pct, avg(csat_score) FILTER (WHERE NOT shared) * 20 AS own_csat_pct
 FROM marked GROUP BY agent_id
 """
+
+CUSTOMER_TIMELINE_SQL = """
+WITH events AS (
+  SELECT customer_id, 1 AS kind, 'contact' AS event, interaction_id AS event_id, date_id, channel_id, reason, resolved_first AS resolved, NULL AS score
+  FROM (SELECT DISTINCT * FROM contacts)
+  UNION ALL SELECT customer_id, 2, 'csat', csat_id, date_id, channel_id, reason, resolved, csat_score FROM csat_responses
+  UNION ALL SELECT customer_id, 3, 'nps', survey_id, date_id, channel_id, NULL, NULL, nps_score FROM nps_responses)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY date_id, kind, event_id) AS position, event, event_id, date_id, channel_id,
+       reason, resolved, score
+FROM events WHERE customer_id IS NOT NULL
+"""
+
+DETRACTOR_RECOVERY_SQL = """
+WITH surveys AS (SELECT n.*, d.date FROM nps_responses n JOIN calendar_days d USING (date_id) WHERE customer_id IS NOT NULL),
+served AS (SELECT i.customer_id, d.date FROM (SELECT DISTINCT * FROM contacts) i JOIN calendar_days d USING (date_id)),
+followed AS (
+  SELECT s.survey_id, s.customer_id, s.date, n.survey_id AS next_survey_id, n.date AS next_date, n.nps_score AS next_score,
+         row_number() OVER (PARTITION BY s.survey_id ORDER BY n.date NULLS LAST, n.survey_id DESC) AS place
+  FROM surveys s LEFT JOIN surveys n ON n.customer_id = s.customer_id AND n.date > s.date
+  WHERE coalesce(s.nps_score < 7, true))
+SELECT survey_id, customer_id, next_survey_id, CAST(next_date - date AS INTEGER) AS days_to_next,
+       CASE WHEN next_survey_id IS NOT NULL THEN coalesce(next_score >= 7, false) END AS won_back,
+       (SELECT count(*) FROM served i WHERE i.customer_id = f.customer_id AND i.date > f.date AND (f.next_date IS NULL OR i.date <= f.next_date)) AS contacts
+FROM followed f WHERE place = 1
+"""

@@ -65,10 +65,14 @@ def _fcr_col() -> Column:
     return kpi.pct(F.col("resolved"), F.col("contacts"))
 
 
+def nps_by(star: Star, by: list[str]) -> DataFrame:
+    """Answers, promoters and detractors at any grain."""
+    return _measure(star, star.nps, by, kpi.nps_parts(), NPS_PARTS)
+
+
 def measure_nps(star: Star, by: list[str]) -> DataFrame:
     """NPS at any grain: 100 x (promoters - detractors) / answers, every survey counted."""
-    g = _measure(star, star.nps, by, kpi.nps_parts(), NPS_PARTS)
-    return g.select(*by, _nps_col().alias("nps"))
+    return nps_by(star, by).select(*by, _nps_col().alias("nps"))
 
 
 def measure_csat(star: Star, by: list[str]) -> DataFrame:

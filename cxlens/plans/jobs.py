@@ -176,6 +176,12 @@ def retention_list(spark: SparkSession, root: str) -> DataFrame:
     return insights.retention_list(load_star(spark, root))
 
 
+def nps_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """What moved NPS from January to June 2025, per channel and segment."""
+    return insights.nps_change_drivers(load_star(spark, root), 202501, 202506).withColumnsRenamed(
+        {"surveys_earlier": "surveys_january", "surveys_later": "surveys_june"})
+
+
 def weekly_nps_trend(spark: SparkSession, root: str) -> DataFrame:
     return insights.weekly_nps_trend(load_star(spark, root))
 
@@ -381,6 +387,25 @@ def survey_contact_history(spark: SparkSession, root: str) -> DataFrame:
     return journeys.survey_contact_history(load_star(spark, root))
 
 
+def customer_timeline(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Every customer's history, written so that one customer's is found quickly."""
+    path = f"{folder or run_folder(spark, 'timeline')}/customer_timeline"
+    journeys.write_timeline(journeys.customer_timeline(load_star(spark, root)), path)
+    return spark.read.parquet(path)
+
+
+def detractor_recovery(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.detractor_recovery(load_star(spark, root))
+
+
+def agent_fcr_adjusted(spark: SparkSession, root: str) -> DataFrame:
+    return contacts.agent_fcr_adjusted(load_star(spark, root))
+
+
+def contact_surges(spark: SparkSession, root: str) -> DataFrame:
+    return contacts.contact_surges(load_star(spark, root))
+
+
 def customer_kpi_profile(spark: SparkSession, root: str) -> DataFrame:
     return contacts.customer_kpi_profile(load_star(spark, root))
 

@@ -78,6 +78,11 @@ REFERENCE_SQL: dict[str, str] = {
     "comment_term_drivers": comments_sql.COMMENT_TERM_DRIVERS_SQL,
     "agent_csat_attribution": journeys_sql.AGENT_CSAT_ATTRIBUTION_SQL,
     "issue_episodes": journeys_sql.ISSUE_EPISODES_SQL,
+    "customer_timeline": journeys_sql.CUSTOMER_TIMELINE_SQL,
+    "detractor_recovery": journeys_sql.DETRACTOR_RECOVERY_SQL,
+    "agent_fcr_adjusted": contacts_sql.AGENT_FCR_ADJUSTED_SQL,
+    "contact_surges": contacts_sql.CONTACT_SURGES_SQL,
+    "nps_change_drivers": insights_sql.NPS_CHANGE_DRIVERS_SQL,
     "survey_contact_history": journeys_sql.SURVEY_CONTACT_HISTORY_SQL,
     "star_clean_load": quality_sql.STAR_CLEAN_LOAD_SQL,
 }

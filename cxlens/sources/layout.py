@@ -62,11 +62,12 @@ def write_fact_layout(df: DataFrame, table: str, path: str, mode: str = "overwri
     """Write a fact split by month of ``date_id``; content unchanged (NULL keys kept).
 
     Rows are range-partitioned on (year_month, sort keys, row id) so a large month, day or
-    channel spreads over many tasks instead of landing in one, then sorted inside each task.
+    channel spreads over many tasks instead of landing in one, then sorted inside each task. Bloom
+    filters let a search for one customer skip the row groups without them.
     """
     keys = [*SORT_KEYS[table], ROW_IDS[table]]
     laid = with_year_month(df).repartitionByRange("year_month", *keys).sortWithinPartitions("year_month", *keys)
-    laid.write.mode(mode).partitionBy("year_month").parquet(path)
+    laid.write.mode(mode).partitionBy("year_month").option("parquet.bloom.filter.enabled#customer_id", "true").parquet(path)
 
 
 def read_fact_layout(spark: SparkSession, path: str, table: str, date_range: tuple | None = None) -> DataFrame:
