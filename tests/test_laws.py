@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from cxlens.operators import approx, models
+from cxlens.operators import approx, models, reports
 from cxlens.plans import jobs
 from cxlens.sources import layout
 from cxlens.sources.tables import load_star
@@ -97,9 +97,11 @@ def test_month_layout_prunes_and_round_trips(spark, sf001, tmp_path):
 def test_published_views(spark, sf001):
     summary = {r.dataset: r.rows for r in jobs.report_pack_publish(spark, sf001).collect()}
     assert summary["nps_monthly_by_channel"] == 24
+    # Another session of the same catalog sees them too.
+    other = spark.newSession()
     for name in summary:
-        assert spark.table(name).count() == summary[name]
-    assert spark.table("dashboard_detail").count() > 0
+        assert other.table(name).count() == summary[name]
+    assert other.table("dashboard_detail").count() == reports.dashboard_detail(load_star(spark, sf001)).count()
     written = {r.dataset for r in jobs.dashboard_refresh(spark, sf001).collect()}
     assert written == {"kpi_cards", "nps_trend", "ticket_share_by_channel", "contact_reasons", "channel_scorecard"}
 
