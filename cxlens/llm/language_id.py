@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cxlens.llm.batches import map_rows
@@ -155,7 +155,7 @@ class Identifier:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, its share of the evidence (0 to 1), and whether the text is unlike that language too."""
-        bits = self.bits_per_letter(text or "")
+        bits = self.bits_per_letter(text or "") if self._models.languages else None
         if bits is None:
             return UNKNOWN, 0.0, True
         best = int(bits.argmin())
@@ -163,27 +163,40 @@ class Identifier:
         return language, float(1 / np.exp2((bits.min() - bits) * 4).sum()), bool(bits[best] > self._models.limits[language])
 
 
+def sampled(docs: DataFrame, per_language: int) -> list[tuple[str, int, str]]:
+    """Up to ``per_language`` different texts of each language, as (lang, rank, text), the same in every run.
+
+    Texts are chosen by their hash, in the share that gives somewhat more than are needed; only those are moved.
+    """
+    labelled = docs.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("hash", 0.02).alias("texts"))
+    share = F.least(F.lit(1.0), (1.3 * per_language + 50) / F.col("texts"))
+    near = labelled.join(F.broadcast(sizes), "lang").where((F.pmod("hash", F.lit(1 << 20)) + 0.5) / (1 << 20) <= share)
+    texts = near.groupBy("lang", "hash").agg(F.min("text").alias("text")).orderBy("lang", "hash").collect()
+    found, place = [], Counter()
+    for lang, _, text in texts:
+        place[lang] += 1
+        if place[lang] <= per_language:
+            found.append((lang, place[lang], text))
+    return found
+
+
 def fit(docs: DataFrame, per_language: int = 500, order: int = 5, accepted: float = 0.99) -> LanguageModels:
-    """Fit the models on at most ``per_language`` whole documents of each language.
+    """Fit the models on at most ``per_language`` whole texts of each language.
 
-    ``docs`` has ``doc_id, text, lang``; rows without a language are left out, and the sample is the same in
-    every run. A fifth of it sets the limits: the bits per letter that the share ``accepted`` of a
-    language's own documents stay under. Only the sample comes to the driver.
+    ``docs`` has ``text, lang``; rows without a language or a text are left out, and so are languages whose sample
+    has no word. A fifth of the sample sets the limits: the bits per letter that the share ``accepted`` of a
+    language's own texts stay under. Only the sample comes to the driver. Without any labelled text there are
+    no languages, and every text is unknown.
     """
-    order_in = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = docs.where("lang is not null and text is not null").select("doc_id", "lang").withColumn(
-        "rank", F.row_number().over(order_in)).where(F.col("rank") <= per_language)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("lang", "rank").select("lang", "rank", "text").collect()
-    words: dict[str, Counter] = defaultdict(Counter)
+    sample, words = sampled(docs, per_language), defaultdict(Counter)
     for lang, rank, text in sample:
         if rank % 5:
             words[lang].update(WORDS.findall(text.lower()))
-    if not words:
-        raise ValueError("no labelled documents to learn languages from")
-    models = LanguageModels({k: v for k, v in words.items()}, order)
+    models = LanguageModels({lang: found for lang, found in words.items() if found}, order)
     identifier, spent = Identifier(models), defaultdict(list)
     for lang, rank, text in sample:
-        bits = identifier.bits_per_letter(text) if rank % 5 == 0 and lang in words else None
+        bits = identifier.bits_per_letter(text) if rank % 5 == 0 and lang in models.languages else None
         if bits is not None:
             spent[lang].append(bits[models.languages.index(lang)])
     models.limits = {lang: float(np.quantile(spent[lang], accepted)) if spent[lang] else np.inf for lang in models.languages}

@@ -64,14 +64,19 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, most_copies: float =
     its own, rows with a null or repeated ``doc_id`` are documents like any other. The same rows
     and seed give the same mix, however they are partitioned. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    folder = run_folder(spark, "mixing")
-    sizes = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-                               word_count(docs["text"]).alias("size")), f"{folder}/sizes")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", "text")
+    return allot(rows, weights, most_copies, seed).drop("row")
+
+
+def allot(rows: DataFrame, weights: DataFrame | None, most_copies: float, seed: int) -> DataFrame:
+    """``mix`` for ``row`` (a unique number), ``doc_id, source, text``; returns ``row`` too."""
+    folder = run_folder(rows.sparkSession, "mixing")
+    sizes = stored(rows.select("row", F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
+                               word_count(rows["text"]).alias("size")), f"{folder}/sizes")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = stored(target_sizes(totals, cycled_weights(totals) if weights is None else weights, most_copies), f"{folder}/targets")
     # A row's place: number of its range in the upper bits, place within the range in the lower.
-    line = ["source", "size", "doc_id"]
+    line = ["source", "size", "doc_id", "row"]
     placed = stored(sizes.repartitionByRange(*line).sortWithinPartitions(*line).withColumn("place", F.monotonically_increasing_id()),
                     f"{folder}/line").withColumn("range", F.shiftright("place", 33))
     before = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
@@ -82,7 +87,7 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, most_copies: float =
     rank = F.col("place") - F.col("start")
     rated = placed.join(starts, (placed["range"] == starts["in"]) & placed["source"].eqNullSafe(starts["of"])).join(
         targets, placed["source"].eqNullSafe(targets["named"]), "left").select(
-        "doc_id", "source", "size", "source_size", "target", rank.alias("rank"), rate.alias("rate"))
+        "row", "doc_id", "source", "size", "source_size", "target", rank.alias("rank"), rate.alias("rate"))
 
     def copies(shift: Column) -> Column:
         return F.floor((F.col("rank") + 1) * F.col("rate") + shift) - F.floor(F.col("rank") * F.col("rate") + shift)
@@ -93,15 +98,14 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, most_copies: float =
     misses = [F.struct(F.abs(F.sum(copies(t) * F.col("size")) - F.first("target")).alias("miss"), F.first(t).alias("shift")) for t in trials]
     shifts = rated.groupBy("source").agg(F.array_min(F.array(*misses))["shift"].alias("shift")).withColumnRenamed("source", "of")
     return rated.join(shifts, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "source", "size", "source_size", "target", F.coalesce(copies(F.col("shift")), F.lit(0)).alias("copies"))
+        "row", "doc_id", "source", "size", "source_size", "target", F.coalesce(copies(F.col("shift")), F.lit(0)).alias("copies"))
 
 
 def draw(docs: DataFrame, weights: DataFrame | None = None, most_copies: float = 3.0, seed: int = 0) -> DataFrame:
-    """The mixed documents themselves: each row as many times as ``mix`` takes it.
-
-    Rows that share a ``doc_id`` are all taken as often as the most taken of them.
-    """
-    taken = mix(docs, weights, most_copies, seed).groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies"))
-    taken = taken.where("copies > 0").select("taken_id", F.sequence(F.lit(1), F.col("copies").cast("int")).alias("each"))
-    found = docs.join(taken, docs["doc_id"].cast("long").eqNullSafe(taken["taken_id"]))
-    return found.select(*(docs[c] for c in docs.columns), F.explode(taken["each"]).alias("__copy")).drop("__copy")
+    """The mixed documents themselves: each row as many times as ``mix`` takes it, whatever its id."""
+    # Written out with their numbers, which could be others if the rows were read again.
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(docs[c] for c in docs.columns)).alias("doc")),
+                      f"{run_folder(docs.sparkSession, 'mixed')}/rows")
+    rows = numbered.select("row", "doc.doc_id", "doc.source", "doc.text")
+    taken = allot(rows, weights, most_copies, seed).where("copies > 0").select("row", F.sequence(F.lit(1), F.col("copies").cast("int")).alias("each"))
+    return numbered.join(taken, "row").select("doc", F.explode("each")).select("doc.*")

@@ -57,7 +57,7 @@ def line_hash(line: Column) -> Column:
 
 
 def common_lines(docs: DataFrame, max_share: float, min_documents: int) -> DataFrame:
-    """Each host's lines found in over ``max_share`` of its documents and over ``min_documents``.
+    """Each host's lines found in over ``max_share`` of its different texts and over ``min_documents`` of them.
 
     Returns ``host, common`` (line hashes), one row per host with any; ``docs`` has ``source``, the host.
     A host has at most its mean line count divided by ``max_share`` of them.
@@ -66,9 +66,10 @@ def common_lines(docs: DataFrame, max_share: float, min_documents: int) -> DataF
     hashes = F.array_distinct(F.array_compact(F.transform(lines_of(docs["text"]), line_hash)))
     held = stored(docs.select(F.col("source").cast("string").alias("host"), F.xxhash64(docs["text"]).alias("text_hash"), hashes.alias("lines")),
                   f"{folder}/lines")
-    limits = held.groupBy("host").agg(F.greatest(F.count(F.lit(1)) * max_share, F.lit(min_documents)).alias("most")).select(
+    texts = stored(held.distinct(), f"{folder}/texts")
+    limits = texts.groupBy("host").agg(F.greatest(F.count(F.lit(1)) * max_share, F.lit(min_documents)).alias("most")).select(
         F.col("host").alias("of"), "most")
-    lines = held.distinct().select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
+    lines = texts.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
     return lines.join(limits, F.col("host").eqNullSafe(F.col("of"))).where("documents > most").groupBy("host").agg(
         F.collect_list("line").alias("common"))
 
@@ -80,7 +81,8 @@ def apply_rules(docs: DataFrame, max_share: float = 0.2, min_documents: int = 20
     Returns a frame with one row per input row: ``doc`` (the row with its columns), ``clean_text``,
     ``measures`` (see ``text_measures``), ``base_failed`` (under ``min_words`` words, or over
     ``max_repeated`` of them in repeated windows) and ``kept``. A document also fails if common lines
-    leave less than ``min_left`` of its characters. A null text has no words and fails; a null source
+    leave less than ``min_left`` of its characters. A host with ``min_documents`` different texts or fewer is too small
+    to tell what is boilerplate, so its lines all stay. A null text has no words and fails; a null source
     is a host of its own. ``docs`` needs ``text`` and ``source``; other columns are carried.
     """
     common = stored(common_lines(docs, max_share, min_documents), f"{run_folder(docs.sparkSession, 'quality')}/common")

@@ -222,6 +222,14 @@ def block_of(prints: np.ndarray, k: int) -> np.ndarray:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each group, with all columns; rows without an id stay."""
-    gone = near_duplicates(docs, shingle_words, max_bits).where("doc_id <> component_id").select(F.col("doc_id").alias("gone_id"))
-    return docs.join(gone, docs["doc_id"].cast("long") == gone["gone_id"], "left_anti")
+    """The row with the smallest ``doc_id`` of each group of near duplicates, with all columns.
+
+    Exactly one row of a group stays, also if ids are repeated; one without an id only where no other has one.
+    """
+    # Written out with their numbers, which could be others if the rows were read again.
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(docs[c] for c in docs.columns)).alias("doc")),
+                      f"{run_folder(docs.sparkSession, 'near-duplicates')}/rows")
+    groups = near_duplicates(numbered.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")), shingle_words, max_bits)
+    named = groups.select(F.col("doc_id").alias("row"), "component_id").join(numbered.select("row", F.col("doc.doc_id").cast("long").alias("id")), "row")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("row"))
+    return numbered.join(first, "row", "left_semi").select("doc.*")
