@@ -47,5 +47,5 @@ def map_rows(rows: DataFrame, make: Callable[[], Callable[..., Iterable[tuple]]]
 
 def stored(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as Parquet and read them back: later steps survive lost executors and start anew."""
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
