@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cxlens.operators import approx, clean_load, comments, contacts, distinct, ingest, insights, journeys, measures, models, quality, refresh, reports
+from cxlens.operators import approx, clean_load, comments, contacts, corrections, customers, distinct, ingest, insights, journeys, measures, models, quality, refresh, reports
 from cxlens.plans import publish
 from cxlens.streaming import staging_feed
 from cxlens.session import run_folder
@@ -336,6 +336,26 @@ def post_load_refresh(spark: SparkSession, root: str, folder: str | None = None)
     return refresh.kpi_table(target).read(target.current_version())
 
 
+def survey_corrections(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The stored surveys with the scores the source corrected later. ``folder`` names a lasting table and change log."""
+    star, target = _target(spark, root, "survey_corrections", folder)
+    return corrections.apply_corrections(target, star.nps_staging)
+
+
+def former_customer_erasure(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """What the rows about customers still tell once former ones are erased. The new tables go to ``folder``, if one is named."""
+    erased = customers.erase_former_customers(load_star(spark, root), folder or run_folder(spark, "erasure"))
+    return customers.customer_references(erased)
+
+
+# July's survey goes to customers that have had none in the 90 days before it.
+SURVEYED_SINCE = 20250402
+
+
+def survey_invitation_sample(spark: SparkSession, root: str, seed: int = 1) -> DataFrame:
+    return customers.survey_invitation_sample(load_star(spark, root), SURVEYED_SINCE, seed)
+
+
 def star_clean_load(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Where each row of the exported facts went. ``folder`` names lasting tables and a log to go on with."""
     return clean_load.load_clean_star(load_star(spark, root), folder or run_folder(spark, "star_clean_load"))

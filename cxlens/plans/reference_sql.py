@@ -6,7 +6,7 @@ nps_staging). Queries whose result is approximate, learned, forecast, or a list
 files have no entry; their tests check laws and round trips instead.
 """
 
-from cxlens.operators import comments_sql, contacts_sql, distinct_sql, ingest_sql, insights_sql, journeys_sql, measures_sql, quality_sql, reports_sql
+from cxlens.operators import comments_sql, contacts_sql, customers_sql, distinct_sql, ingest_sql, insights_sql, journeys_sql, measures_sql, quality_sql, reports_sql
 
 REFERENCE_SQL: dict[str, str] = {
     "nps_monthly_by_channel": reports_sql.NPS_MONTHLY_BY_CHANNEL_SQL,
@@ -84,5 +84,7 @@ REFERENCE_SQL: dict[str, str] = {
     "contact_surges": contacts_sql.CONTACT_SURGES_SQL,
     "nps_change_drivers": insights_sql.NPS_CHANGE_DRIVERS_SQL,
     "survey_contact_history": journeys_sql.SURVEY_CONTACT_HISTORY_SQL,
+    "survey_corrections": customers_sql.SURVEY_CORRECTIONS_SQL,
+    "former_customer_erasure": customers_sql.FORMER_CUSTOMER_ERASURE_SQL,
     "star_clean_load": quality_sql.STAR_CLEAN_LOAD_SQL,
 }
