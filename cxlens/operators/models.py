@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,9 @@ from cxlens.operators.contacts import normalise_reason
 from cxlens.sources.layout import within_days
 from cxlens.sources.tables import Star
 
-_CATEGORICAL = ["reason_key", "channel_key", "resolved_key"]
+_INPUTS = ["reason_key", "channel_key", "resolved_key", "log_minutes", "minutes_unknown"]
+# Places in the weight vector. Reasons are partly free text, so they are hashed instead of listed.
+_HASHED_FEATURES = 2**14
 
 
 def _case_features(csat: DataFrame, channels: DataFrame) -> DataFrame:
@@ -44,13 +46,8 @@ def train_dissatisfaction_model(star: Star, cutoff_date_id: int) -> PipelineMode
         .where(F.col("csat_score").between(1, 5))
         .withColumn("label", (F.col("csat_score") <= 2).cast("double"))
     )
-    stages = [StringIndexer(inputCols=_CATEGORICAL, outputCols=[f"{c}_ix" for c in _CATEGORICAL], handleInvalid="keep")]
-    stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in _CATEGORICAL], outputCols=[f"{c}_oh" for c in _CATEGORICAL],
-                                handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in _CATEGORICAL] + ["log_minutes", "minutes_unknown"],
-                                  outputCol="features"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001))
-    return Pipeline(stages=stages).fit(train)
+    hashed = FeatureHasher(inputCols=_INPUTS, outputCol="features", numFeatures=_HASHED_FEATURES)
+    return Pipeline(stages=[hashed, LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)]).fit(train)
 
 
 def score_dissatisfaction(model: PipelineModel, star: Star, first_date_id: int, last_date_id: int) -> DataFrame:
