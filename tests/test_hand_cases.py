@@ -251,6 +251,18 @@ def test_load_twice_keeps_duplicates_then_dedup_after(spark, tmp_path):
         assert [r.survey_id for r in res.table.collect()] == [2]
 
 
+def test_rerun_leaves_out_what_the_final_dedup_removed(spark, tmp_path):
+    # Survey 1 is stored, staged twice with a later time, and replaced by survey 2, which the load brings.
+    day = date(2025, 3, 5)
+    later, latest = datetime(2025, 3, 5, 11), datetime(2025, 3, 5, 12)
+    staging = [(1, 1, "App", latest, 9, None, "p", latest)] * 2 + [(2, 1, "App", later, 3, None, "p", later)]
+    star = make_star(spark, customers=[customer_row(1)], nps=[nps_row(1, 1, day, 9)], nps_staging=staging)
+    target = ingest.NpsTable(spark, f"{tmp_path}/t", star.nps)
+    runs = [ingest.load_nps(star, target, "2025-03-01", "2025-03-31", dedup_after=True) for _ in range(2)]
+    assert [[r.survey_id for r in run.table.collect()] for run in runs] == [[2], [2]]
+    assert [run.rows_inserted for run in runs] == [1, 0]
+
+
 def test_load_refuses_repeated_id_and_unknown_day(spark, tmp_path):
     t = datetime(2025, 3, 5, 9)
     star = make_star(spark, customers=[customer_row(1)], nps_staging=[(5, 1, "App", t, 9, None, "p", t)] * 2)
