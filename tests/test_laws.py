@@ -102,6 +102,8 @@ def test_published_views(spark, sf001):
     for name in summary:
         assert other.table(name).count() == summary[name]
     assert other.table("dashboard_detail").count() == reports.dashboard_detail(load_star(spark, sf001)).count()
+    # The detail rows are joined when read, not written out.
+    assert other.sql("EXPLAIN SELECT * FROM dashboard_detail").first()[0].count("FileScan parquet") == 3
     written = {r.dataset for r in jobs.dashboard_refresh(spark, sf001).collect()}
     assert written == {"kpi_cards", "nps_trend", "ticket_share_by_channel", "contact_reasons", "channel_scorecard"}
 
