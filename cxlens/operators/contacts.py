@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cxlens.functions import kpi
+from cxlens.session import dealt
 from cxlens.sources.tables import Star
 
 
@@ -21,7 +22,7 @@ def normalise_reason(reason: Column) -> Column:
 
 def contacts_dedup(contacts: DataFrame) -> DataFrame:
     """One row per distinct contact row; rows equal in every column (NULLs equal) collapse."""
-    return contacts.distinct()
+    return dealt(contacts, "interaction_id").distinct()
 
 
 def agent_scorecard(star: Star) -> DataFrame:
@@ -67,14 +68,13 @@ def repeat_contact_rate(star: Star, days: int = 7) -> DataFrame:
     cal = star.small("calendar").select("date_id", "date", "year", "month")
     ch = star.small("channels").select("channel_id", "channel")
     base = (
-        star.contacts.where(F.col("customer_id").isNotNull())
-        .select("interaction_id", "customer_id", "channel_id", "date_id").distinct()
+        contacts_dedup(star.contacts.where(F.col("customer_id").isNotNull()).select("interaction_id", "customer_id", "channel_id", "date_id"))
         .join(cal, "date_id").join(ch, "channel_id")
     )
     per_day_channel = base.groupBy("customer_id", "date", "year", "month", "channel").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("customer_id").orderBy(F.unix_date("date")).rangeBetween(0, days)
     g = (
-        per_day_channel.withColumn("repeated", F.sum("n").over(w) >= 2)
+        dealt(per_day_channel, "customer_id").withColumn("repeated", F.sum("n").over(w) >= 2)
         .groupBy("year", "month", "channel")
         .agg(F.sum("n").alias("contacts"), F.sum(F.when(F.col("repeated"), F.col("n")).otherwise(0)).alias("repeated"))
     )
