@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cxlens.functions import kpi
 from cxlens.operators.contacts import contacts_dedup, normalise_reason
+from cxlens.session import dealt
 from cxlens.sources.tables import Star
 
 
@@ -63,17 +64,19 @@ def issue_episodes(star: Star, max_gap: int = 7) -> DataFrame:
     Reasons compare in lower case without outer white space; NULL is one reason. ``claimed_resolved``
     counts contacts flagged as resolved at first contact, whatever followed.
     """
-    daily = dated_contacts(star).groupBy("customer_id", normalise_reason(F.col("reason")).alias("reason"), "date").agg(
-        F.count(F.lit(1)).alias("contacts"), F.collect_set("channel_id").alias("used"),
+    daily = dated_contacts(star).groupBy("customer_id", normalise_reason(F.col("reason")).alias("reason"), "date", "channel_id").agg(
+        F.count(F.lit(1)).alias("contacts"),
         F.count_if(F.col("resolved_first")).alias("claimed_resolved"), F.count_if(F.col("escalated")).alias("escalated"),
         F.sum("duration_sec").alias("handling_sec"))
     line = Window.partitionBy("customer_id", "reason").orderBy("date")
     begins = F.coalesce(F.date_diff("date", F.lag("date").over(line)) > max_gap, F.lit(True))
-    numbered = daily.withColumn("begins", begins).withColumn("issue", F.count_if(F.col("begins")).over(line))
-    return numbered.groupBy("customer_id", "reason", "issue").agg(
-        F.min("date").alias("first_day"), F.max("date").alias("last_day"), F.sum("contacts").alias("contacts"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("used")))).cast("long").alias("channels"),
-        *[F.sum(c).alias(c) for c in ("claimed_resolved", "escalated", "handling_sec")]).drop("issue")
+    numbered = dealt(daily, "customer_id", "reason").withColumn("begins", begins).withColumn("issue", F.count_if(F.col("begins")).over(line))
+    sums = [F.sum(c).alias(c) for c in ("claimed_resolved", "escalated", "handling_sec")]
+    by_channel = numbered.groupBy("customer_id", "reason", "issue", "channel_id").agg(
+        F.min("date").alias("first_day"), F.max("date").alias("last_day"), F.sum("contacts").alias("contacts"), *sums)
+    return by_channel.groupBy("customer_id", "reason", "issue").agg(
+        F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"), F.sum("contacts").alias("contacts"),
+        F.count("channel_id").alias("channels"), *sums).drop("issue")
 
 
 def agent_csat_attribution(star: Star) -> DataFrame:
