@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cxlens.session import dealt
 from cxlens.sources.tables import Star
 
 ALL_CHANNELS = "All channels"
@@ -22,10 +23,12 @@ def customer_bitmaps(star: Star) -> DataFrame:
     numbers that fall in the bucket. Rows without a customer are left out; an unknown customer has no segment.
     Customer numbers should lie close together: each bucket in use takes 4 KB before compression.
     """
-    facts = [getattr(star, name).where("customer_id is not null").select("date_id", "channel_id", "customer_id").distinct().withColumn("fact", F.lit(name))
-             for name in ("nps", "contacts")]
+    facts = [dealt(getattr(star, name).where("customer_id is not null").select("date_id", "channel_id", "customer_id"), "customer_id", "date_id")
+             .distinct().withColumn("fact", F.lit(name)) for name in ("nps", "contacts")]
     rows = facts[0].unionByName(facts[1]).join(star.customers.select("customer_id", "segment"), "customer_id", "left")
-    return rows.groupBy("date_id", "channel_id", "segment", "fact", F.bitmap_bucket_number("customer_id").alias("bucket")).agg(
+    # Customers meet before they become bits: half-filled bitmaps of every task would be far larger than they are.
+    group = ["date_id", "channel_id", "segment", "fact", "bucket"]
+    return dealt(rows.withColumn("bucket", F.bitmap_bucket_number("customer_id")), *group).groupBy(*group).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("customer_id")).alias("customers"))
 
 
@@ -45,10 +48,9 @@ def rolling_distinct_customers(star: Star, bitmaps: DataFrame, days: int = 30) -
     dated = bitmaps.join(calendar, "date_id")
     shown = dated.join(channels, "channel_id").unionByName(dated.withColumn("channel", F.lit(ALL_CHANNELS)))
     group = ["channel", "segment", "fact", "bucket"]
-    daily = shown.groupBy("date", *group).agg(F.bitmap_or_agg("customers").alias("customers"))
+    daily = dealt(shown.withColumn("day", F.unix_date("date")), *group, times=4).groupBy(*group, "day").agg(F.bitmap_or_agg("customers").alias("customers"))
     # A day's customers still count on the days after it: those without rows of their own get an empty one.
     order = Window.partitionBy(*group).orderBy("day")
-    daily = daily.withColumn("day", F.unix_date("date"))
     daily = daily.withColumn("last", F.least(F.col("day") + days - 1, F.lead("day").over(order) - 1))
     filled = daily.select(*group, "day", "customers", F.explode(F.sequence("day", "last")).alias("on")).select(
         *group, F.col("on").alias("day"), F.when(F.col("on") == F.col("day"), F.col("customers")).alias("customers"))
