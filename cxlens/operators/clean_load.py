@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from cxlens.operators import quality
 from cxlens.operators.ingest import read_or_empty, remove_written
+from cxlens.session import dealt
 from cxlens.sources import layout
 from cxlens.sources.tables import LOAD_LOG, PRIMARY_KEYS, TABLES, Star
 
@@ -56,7 +57,7 @@ def load_clean_star(star: Star, folder: str, process: str = "STAR_CLEAN_LOAD") -
     run = f"run-{uuid.uuid4().hex[:12]}"
     path = f"{folder}/{run}"
     for stored, name in FACTS.items():
-        rows = quality.with_reject_reason(star, stored).distinct()
+        rows = dealt(quality.with_reject_reason(star, stored), PRIMARY_KEYS[stored]).distinct()
         layout.write_fact_layout(rows.where("reject_reason IS NULL").drop("reject_reason"), name, f"{path}/{stored}")
         rows.where("reject_reason IS NOT NULL").write.parquet(f"{path}/quarantine/{stored}")
     clean = run_tables(spark, path)
