@@ -159,6 +159,21 @@ def test_detail_of_a_heavy_customer_day_is_the_same_in_slices(spark):
     assert whole == sliced and whole.total() == 2 * 7 * 40 + 3
 
 
+def test_detail_of_a_customer_day_with_few_contacts_is_made_by_several_tasks(spark):
+    star = make_star(
+        spark, customers=[customer_row(1)], nps=[nps_row(k, 1, D, 9) for k in range(20)],
+        csat=[csat_row(k, 1, D, 5) for k in range(20)], contacts=[contact_row(k, 1, D) for k in range(4)],
+    )
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = reports.dashboard_detail(star, 25).where("nps_score is not null")
+        made = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sum(made) == 20 * 20 * 4 and max(made) <= sum(made) / 2
+
+
 def test_integrity_report_counts_and_stops_a_load(spark, tmp_path):
     star = make_star(
         spark, customers=[customer_row(1), customer_row(2), customer_row(2)],
